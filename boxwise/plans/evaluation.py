@@ -427,35 +427,55 @@ class Evaluation:
         return out.withColumn("label", label)
 
 
-def block_average_precision(ev: Evaluation, resolution: int = 10_000) -> DataFrame:
-    """map50 and map50_95 from per-confidence-block counts, without ranking rows.
-
-    Detections are summed per (run, checkpoint, class, threshold, block), a
-    block being a confidence step of 1/``resolution``. The curve is walked
-    over blocks only, every true positive of a block taking the precision at
-    the block's end. The aggregation is map-side combined, so the cost is one
-    pass over the detections plus work on at most ``resolution`` blocks per
-    class and threshold.
+def block_average_precision(ev: Evaluation, resolution: int = 10_000, exact_below: int = 20_000) -> DataFrame:
+    """map50 and map50_95 without a global sort of large curves.
+
+    A (run, checkpoint, class, threshold) curve with at most ``exact_below``
+    detections is ranked exactly in one window partition, which that bound
+    keeps small. A larger curve is summed per confidence block (a step of
+    1/``resolution``) with map-side combining and walked over blocks only,
+    every true positive of a block taking the precision at the block's end.
+    Ties inside a block are then the only source of error, and a block is
+    tiny next to the ranks of a curve that large.
     """
-    rows = ev.match_rows().withColumn(
-        "block", F.least(F.floor(F.col("confidence") * resolution), F.lit(resolution)).cast("int")
-    )
     g = [*CLASS_KEYS, "threshold"]
-    blocks = rows.groupBy(*g, "block").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("tp").cast("long")).alias("n_tp")
+    rows = ev.match_rows().select(*g, "confidence", "image_path", "det_idx", F.col("tp").cast("long").alias("tp"))
+    sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("curve_n"))
+    sized = rows.join(sizes, g)
+
+    small = sized.filter(F.col("curve_n") <= exact_below)
+    order = Window.partitionBy(*g).orderBy(F.col("confidence").desc(), "image_path", "det_idx")
+    ranked = (
+        small.withColumn("rank", F.row_number().over(order))
+        .withColumn("cum_tp", F.sum("tp").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("p", F.col("cum_tp") / F.col("rank"))
+        .withColumn("env", F.max("p").over(order.rowsBetween(0, Window.unboundedFollowing)))
+        .filter("tp = 1")
+        .select(*g, "env", "cum_tp", F.lit(1).cast("long").alias("n_tp"))
     )
+
+    large = sized.filter(F.col("curve_n") > exact_below).withColumn(
+        "block", F.least(F.floor(F.col("confidence") * resolution), F.lit(resolution)).cast("int")
+    )
+    blocks = large.groupBy(*g, "block").agg(F.count(F.lit(1)).alias("n"), F.sum("tp").alias("n_tp"))
     upto = Window.partitionBy(*g).orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, 0)
     later = Window.partitionBy(*g).orderBy(F.col("block").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    walked = blocks.withColumn("cum_n", F.sum("n").over(upto)).withColumn("cum_tp", F.sum("n_tp").over(upto))
-    walked = walked.withColumn("p", F.col("cum_tp") / F.col("cum_n")).withColumn("env", F.max("p").over(later))
-    walked = walked.filter("n_tp > 0").join(ev.support, ["run_id", "class_id"])
-    prev = F.col("cum_tp") - F.col("n_tp")
+    walked = (
+        blocks.withColumn("cum_n", F.sum("n").over(upto))
+        .withColumn("cum_tp", F.sum("n_tp").over(upto))
+        .withColumn("p", F.col("cum_tp") / F.col("cum_n"))
+        .withColumn("env", F.max("p").over(later))
+        .filter("n_tp > 0")
+        .select(*g, "env", "cum_tp", "n_tp")
+    )
+
+    steps = ranked.unionByName(walked).join(ev.support, ["run_id", "class_id"])
     pts = (
         F.expr("(100 * cum_tp) div support")
         - F.expr("(100 * (cum_tp - n_tp)) div support")
-        + F.when(prev == 0, 1).otherwise(0)
+        + F.when(F.col("cum_tp") == F.col("n_tp"), 1).otherwise(0)
     )
-    per_t = walked.groupBy(*g).agg((F.sum(F.col("env") * pts) / F.lit(101.0)).alias("ap"))
+    per_t = steps.groupBy(*g).agg((F.sum(F.col("env") * pts) / F.lit(101.0)).alias("ap"))
     ap = per_t.groupBy(*CLASS_KEYS).agg(
         F.coalesce(F.max(F.when(F.col("threshold") == THRESHOLDS[0], F.col("ap"))), F.lit(0.0)).alias("map50"),
         (F.sum("ap") / F.lit(float(len(THRESHOLDS)))).alias("map50_95"),
