@@ -100,3 +100,25 @@ def true_positives(picked: str = "picked", thresholds: list[int] = THRESHOLDS) -
         f" 'confidence', d.confidence, 'ann_idx', d.best.ann_idx, 'true_class', d.best.true_class,"
         f" 'iou', CASE WHEN d.best.ann_idx IS NULL THEN NULL ELSE -d.best.niou END, 'tp', {flags}))"
     )
+
+
+def passed_thresholds(picked: str = "picked", thresholds: list[int] = THRESHOLDS) -> Column:
+    """Per picked detection, how many thresholds (from the lowest) it passes with its object.
+
+    The test 100 * intersection >= t * union is monotone in t, so the count h
+    says the detection passes exactly the thresholds with index below h.
+    """
+    ts = ", ".join(str(t) for t in thresholds)
+    passes = passes_sql("d.best.inter", "d.best.uni", "t")
+    h = f"CASE WHEN d.best.ann_idx IS NULL THEN 0 ELSE size(filter(array({ts}), t -> {passes})) END"
+    return F.expr(
+        f"transform({picked}, (d, i) -> named_struct('walk', i, 'det_idx', d.det_idx, 'class_id', d.class_id,"
+        f" 'confidence', d.confidence, 'ann_idx', d.best.ann_idx,"
+        f" 'iou', CASE WHEN d.best.ann_idx IS NULL THEN NULL ELSE -d.best.niou END, 'passed', {h}))"
+    )
+
+
+def flags_from_passes(passed: Column, earlier_best: Column, n: int = len(THRESHOLDS)) -> Column:
+    """True-positive flag per threshold index j: passed at j and no earlier detection of
+    the same object passed at j (``earlier_best`` is the highest count among them)."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda j: (j < passed) & (j >= earlier_best))

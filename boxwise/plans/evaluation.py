@@ -31,7 +31,16 @@ from pyspark.sql import functions as F
 
 from boxwise.functions.expressions import fixed2, report_name
 from boxwise.operators.curves import ranked_curve, recall_points
-from boxwise.operators.matching import THRESHOLDS, detection_groups, kept, picks, suppressed, true_positives
+from boxwise.operators.matching import (
+    THRESHOLDS,
+    detection_groups,
+    flags_from_passes,
+    kept,
+    passed_thresholds,
+    picks,
+    suppressed,
+    true_positives,
+)
 from boxwise.plans.datasets import objects_per_image
 from boxwise.session import bounded_broadcast
 from boxwise.sources.manifests import dataset_classes
@@ -83,10 +92,15 @@ class Evaluation:
 
     @cached_property
     def truth(self) -> DataFrame:
-        """Label-paired images with their objects (empty for background images)."""
-        return objects_per_image(self.manifests, self.image_files, self.label_files).select(
+        """Label-paired images with their objects (empty for background images).
+
+        Persisted: it is read by the image sets, the support counts and the
+        per-image join, and building it decodes every image header.
+        """
+        truth = objects_per_image(self.manifests, self.image_files, self.label_files).select(
             "image_path", "dataset", "split", "n_objects", "objects"
         )
+        return truth.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -157,18 +171,25 @@ class Evaluation:
         picked = self.groups.select(
             "image_path", "run_id", "checkpoint", picks(kept("boxes"), "objects").alias("picked")
         )
-        rows = picked.select(
-            "image_path", "run_id", "checkpoint", F.explode(true_positives("picked")).alias("m")
-        ).select(
+        dets = picked.select(
+            "image_path", "run_id", "checkpoint", F.explode(passed_thresholds("picked")).alias("m")
+        ).select("image_path", "run_id", "checkpoint", "m.*")
+        # Per object, the most thresholds any earlier detection (in walk order) passed.
+        # The window is clustered by image, which the grouping already hashed on.
+        earlier = Window.partitionBy("image_path", "run_id", "checkpoint", "ann_idx").orderBy("walk").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        best_before = F.when(F.col("ann_idx").isNull(), F.lit(0)).otherwise(F.coalesce(F.max("passed").over(earlier), F.lit(0)))
+        rows = dets.select(
             "run_id",
             "checkpoint",
             "image_path",
-            F.col("m.det_idx").alias("det_idx"),
-            F.col("m.class_id").alias("class_id"),
-            F.col("m.confidence").alias("confidence"),
-            F.col("m.ann_idx").alias("ann_idx"),
-            F.col("m.iou").alias("iou"),
-            F.col("m.tp").alias("tp"),
+            "det_idx",
+            "class_id",
+            "confidence",
+            "ann_idx",
+            "iou",
+            flags_from_passes(F.col("passed"), best_before).alias("tp"),
         )
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 

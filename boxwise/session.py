@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 100_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "boxwise") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "boxwise", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -22,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
