@@ -16,11 +16,14 @@ from boxwise.plans import datasets as ds
 from boxwise.plans import detections as det
 from boxwise.plans import reports as rep
 from boxwise.plans import runlogs as logs
-from boxwise.plans import runs
+from boxwise.plans import merge, runs
 from boxwise.plans.evaluation import Evaluation, block_average_precision
 from boxwise.sources import images as img
 from boxwise.sources import manifests as man
+from boxwise.session import scratch_path
 from boxwise.sources.tables import read_table
+from boxwise.streaming import evaluation as stream_eval
+from boxwise.streaming import uploads
 
 
 def _t(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
@@ -141,11 +144,32 @@ def late_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_predictions_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean predictions table after merging every delivery."""
-    return det.distinct_predictions(*_t(spark, tables, "predictions")).select(
-        "pred_id", "run_id", "checkpoint", "image_path", "det_idx", "class_id", "confidence",
-        "x1", "y1", "x2", "y2", "polygon", "first_seen",
-    )
+    """The clean predictions table after upserting every delivery by pred_id.
+
+    The table lives in a fresh folder under the session's checkpoint folder;
+    the whole prediction table is merged as one batch.
+    """
+    table = merge.predictions_table(spark, scratch_path(spark, "predictions-table"))
+    merge.merge_deliveries(table, *_t(spark, tables, "predictions"), version=1)
+    return table.read()
+
+
+def ingest_upload_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Uploads taken in by the intake stream: one row per inbox file."""
+    root = scratch_path(spark, "upload-intake")
+    query = uploads.start_upload_intake(spark, tables, f"{root}/out", f"{root}/checkpoint", pattern="image_files.parquet")
+    query.awaitTermination()
+    return uploads.intake_result(spark, f"{root}/out")
+
+
+def incremental_evaluation_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts kept current by the streaming evaluation over the prediction table."""
+    m, i, lab = _t(spark, tables, "manifests", "image_files", "label_files")
+    root = scratch_path(spark, "incremental-evaluation")
+    state = stream_eval.IncrementalEvaluation(spark, f"{root}/state", m, i, lab)
+    query = stream_eval.start_incremental_evaluation(state, tables, f"{root}/checkpoint", pattern="predictions.parquet")
+    query.awaitTermination()
+    return state.result()
 
 
 def approx_confidence_quantiles(spark: SparkSession, tables: str) -> DataFrame:

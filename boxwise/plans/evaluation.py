@@ -80,8 +80,11 @@ class Evaluation:
         label_files: DataFrame,
         conf: float = 0.25,
         iou: float = 0.7,
+        truth: DataFrame | None = None,
     ):
         self.predictions = predictions
+        if truth is not None:
+            self.__dict__["truth"] = truth
         self.manifests = manifests
         self.image_files = image_files
         self.label_files = label_files

@@ -32,10 +32,20 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs that persist state need it."""
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs keep state and tables.
+
+    Only a local-mode session without the setting gets a fresh temporary
+    folder; on a cluster the setting is required.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="boxwise-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -1 +1 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs: upload intake and incremental evaluation."""
