@@ -203,3 +203,18 @@ def top_by(df: DataFrame, partition: list[str], order: list, k: int) -> DataFram
     top-k before the shuffle, so a large partition never moves whole."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+
+
+# Late rows per run and checkpoint stated in SQL over the raw predictions table.
+LATE_PREDICTIONS_SQL = """
+WITH rows AS (
+  SELECT run_id, checkpoint, pred_id, min(scored_at) AS scored_at FROM predictions GROUP BY ALL
+), starts AS (
+  SELECT run_id, checkpoint, min(scored_at) AS started FROM rows GROUP BY ALL
+)
+SELECT r.run_id, r.checkpoint, count(*) AS rows, s.started,
+       count(*) FILTER (WHERE epoch(r.scored_at) - epoch(s.started) > 24 * 3600) AS late,
+       max(epoch(r.scored_at) - epoch(s.started)) / 3600.0 AS max_delay_hours
+FROM rows r JOIN starts s USING (run_id, checkpoint)
+GROUP BY r.run_id, r.checkpoint, s.started
+"""

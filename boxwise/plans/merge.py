@@ -45,3 +45,13 @@ def predictions_table(spark: SparkSession, root: str, buckets: int = 64) -> Vers
 def merge_deliveries(table: VersionedTable, predictions: DataFrame, version: int) -> None:
     """Upsert one delivery batch; repeating it with the same version changes nothing."""
     table.upsert(as_deliveries(predictions), version)
+
+
+# The merged table stated in SQL: one row per pred_id, earliest delivery time.
+MERGED_PREDICTIONS_SQL = """
+SELECT pred_id, any_value(run_id) AS run_id, any_value(checkpoint) AS checkpoint, any_value(image_path) AS image_path,
+       any_value(det_idx) AS det_idx, any_value(class_id) AS class_id, any_value(confidence) AS confidence,
+       any_value(x1) AS x1, any_value(y1) AS y1, any_value(x2) AS x2, any_value(y2) AS y2,
+       any_value(polygon) AS polygon, min(scored_at) AS first_seen
+FROM predictions GROUP BY pred_id
+"""

@@ -420,3 +420,29 @@ def epoch_metrics_wide(history: DataFrame) -> DataFrame:
         for r in history.select("metric", kind.alias("kind")).distinct().orderBy("kind", "metric").collect()
     ]
     return history.groupBy("run_id", "epoch").pivot("metric", names).agg(F.first("value")).orderBy("run_id", "epoch")
+
+
+# Tagged log lines stated in SQL over the raw log_files table.
+LOG_LINES_SQL = r"""
+WITH split AS (
+  SELECT regexp_extract(path, '^results/([^/]+)/', 1) AS run_id,
+         string_split(regexp_replace(content, '\n$', ''), chr(10)) AS parts
+  FROM log_files WHERE content <> ''
+), lines AS (
+  SELECT run_id, CAST(i - 1 AS INTEGER) AS line_idx, regexp_replace(parts[i], '\r$', '') AS line
+  FROM split, range(1, len(parts) + 1) AS r(i)
+), trimmed AS (
+  SELECT *, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM lines
+)
+SELECT run_id, line_idx, line,
+  CASE WHEN starts_with(t, 'Ultralytics') THEN 'banner'
+       WHEN starts_with(t, 'Model summary (fused)') THEN 'summary'
+       WHEN starts_with(t, 'WARNING') THEN 'warning'
+       WHEN starts_with(t, 'Speed') THEN 'speed'
+       WHEN t = '' THEN 'blank'
+       WHEN len(string_split_regex(t, '\s+')) >= 6
+            AND len(list_filter(string_split_regex(t, '\s+')[-6:],
+                    lambda x: regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))) = 6 THEN 'row'
+       ELSE 'other' END AS kind
+FROM trimmed
+"""

@@ -201,3 +201,59 @@ def evaluation_sweep(run_configs: DataFrame, checkpoint_files: DataFrame, kept_i
     work = runs.join(ckpts, "run_id")
     val = kept_images.filter(F.col("split") == "val").select("dataset", "image_path")
     return work.join(val, "dataset").select("run_id", "checkpoint", "dataset", "image_path")
+
+
+# Checkpoint catalogue stated in SQL over the raw checkpoint_files table.
+CHECKPOINT_CATALOG_SQL = r"""
+WITH files AS (
+  SELECT regexp_extract(path, '^results/([^/]+)/weights/', 1) AS run_id,
+         regexp_extract(path, '/weights/([^/]+)$', 1) AS file,
+         length AS size_bytes
+  FROM checkpoint_files
+  WHERE regexp_matches(path, '^results/[^/]+/weights/[^/]+\.pt$')
+), numbered AS (
+  SELECT *, CASE WHEN regexp_matches(file, '^epoch[0-9]+\.pt$')
+                 THEN CAST(regexp_extract(file, '^epoch([0-9]+)\.pt$', 1) AS INTEGER) END AS n
+  FROM files
+), epochs AS (
+  SELECT *, CASE WHEN n IS NOT NULL THEN n
+                 WHEN file = 'last.pt' THEN coalesce(max(n) OVER (PARTITION BY run_id), 0) + 1 END AS epoch
+  FROM numbered
+)
+SELECT run_id, file, CAST(epoch AS INTEGER) AS epoch, file = 'best.pt' AS is_best,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY file) AS INTEGER) AS name_rank,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY file = 'best.pt', epoch NULLS LAST, file) AS INTEGER) AS epoch_rank,
+       CAST(size_bytes AS BIGINT) AS size_bytes
+FROM epochs
+"""
+
+# Valid run configs stated in SQL with DuckDB's JSON functions.
+READ_RUN_CONFIGS_SQL = r"""
+WITH valid AS (
+  SELECT regexp_extract(config_path, '([^/]+?)(\.[^./]*)?$', 1) AS run_id, CAST(config_text AS JSON) AS j
+  FROM run_configs
+  WHERE json_valid(config_text) AND json_type(CAST(config_text AS JSON)) = 'OBJECT'
+), fields AS (
+  SELECT run_id, j,
+         json_extract_string(j, '$.num_epochs') AS ne, json_extract_string(j, '$.batch_size') AS bs,
+         json_extract_string(j, '$.train_limit') AS tl, json_extract_string(j, '$.test_limit') AS sl,
+         json_extract_string(j, '$.data_path') AS dp
+  FROM valid
+)
+SELECT run_id,
+       json_extract_string(j, '$.device') AS device,
+       CASE WHEN regexp_matches(bs, '^\s*-?[0-9]+(\.0*)?\s*$') THEN CAST(regexp_extract(bs, '-?[0-9]+', 0) AS INTEGER) END AS batch_size,
+       CASE WHEN regexp_matches(ne, '^\s*-?[0-9]+(\.0*)?\s*$') THEN CAST(regexp_extract(ne, '-?[0-9]+', 0) AS INTEGER) END AS num_epochs,
+       TRY_CAST(json_extract_string(j, '$.learning_rate') AS DOUBLE) AS learning_rate,
+       dp AS data_path,
+       CASE WHEN regexp_matches(dp, '[^/]+/data\.yaml$') THEN regexp_extract(dp, '([^/]+)/data\.yaml$', 1) END AS dataset,
+       CAST(json_extract(j, '$.image_size') AS INTEGER[]) AS image_size,
+       json_extract_string(j, '$.root_output_path') AS root_output_path,
+       json_extract_string(j, '$.model_config.model_name') AS model_name,
+       CASE lower(json_extract_string(j, '$.model_config.pretrained')) WHEN 'true' THEN true WHEN 'false' THEN false END AS pretrained,
+       CAST(json_extract(j, '$.mean') AS DOUBLE[]) AS mean,
+       CAST(json_extract(j, '$.std') AS DOUBLE[]) AS std,
+       CASE WHEN regexp_matches(tl, '^\s*-?[0-9]+(\.0*)?\s*$') THEN CAST(regexp_extract(tl, '-?[0-9]+', 0) AS INTEGER) END AS train_limit,
+       CASE WHEN regexp_matches(sl, '^\s*-?[0-9]+(\.0*)?\s*$') THEN CAST(regexp_extract(sl, '-?[0-9]+', 0) AS INTEGER) END AS test_limit
+FROM fields
+"""
