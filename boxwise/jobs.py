@@ -30,9 +30,9 @@ def _t(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables, n) for n in names]
 
 
-def _evaluation(spark: SparkSession, tables: str) -> Evaluation:
+def _evaluation(spark: SparkSession, tables: str, checkpoint: str | None = None) -> Evaluation:
     p, m, i, lab = _t(spark, tables, "predictions", "manifests", "image_files", "label_files")
-    return Evaluation(p, m, i, lab)
+    return Evaluation(p, m, i, lab, checkpoint=checkpoint)
 
 
 # ---- dataset preparation -------------------------------------------------------------------
@@ -212,7 +212,7 @@ def missed_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 def hard_negative_images(spark: SparkSession, tables: str, k: int = 20, checkpoint: str = "last.pt") -> DataFrame:
     """Per run, the images with the most false positives on one checkpoint."""
-    errs = _evaluation(spark, tables).per_image_errors().filter((F.col("checkpoint") == checkpoint) & (F.col("fp") > 0))
+    errs = _evaluation(spark, tables, checkpoint).per_image_errors().filter((F.col("checkpoint") == checkpoint) & (F.col("fp") > 0))
     top = det.top_by(errs, ["run_id"], [F.col("fp").desc(), F.col("fn").desc(), F.col("image_path")], k)
     return top.select("run_id", "rank", "image_path", "fp", "fn")
 
@@ -234,22 +234,22 @@ def best_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
 
 def prediction_class_report(spark: SparkSession, tables: str) -> DataFrame:
     """Class report of each run's last checkpoint computed from predictions."""
-    return _evaluation(spark, tables).class_report("last.pt")
+    return _evaluation(spark, tables, "last.pt").class_report("last.pt")
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """True against predicted class counts on best.pt."""
-    return _evaluation(spark, tables).confusion_matrix("best.pt")
+    return _evaluation(spark, tables, "best.pt").confusion_matrix("best.pt")
 
 
 def confusion_normalized(spark: SparkSession, tables: str) -> DataFrame:
     """Confusion cells divided by their true-class totals, with plot labels."""
-    return _evaluation(spark, tables).confusion_normalized("best.pt")
+    return _evaluation(spark, tables, "best.pt").confusion_normalized("best.pt")
 
 
 def confused_class_pairs(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Most frequent off-diagonal confusions per run."""
-    cells = _evaluation(spark, tables).confusion_normalized("best.pt")
+    cells = _evaluation(spark, tables, "best.pt").confusion_normalized("best.pt")
     off = cells.filter(
         (F.col("true_class") != F.col("pred_class"))
         & (F.col("true_class") != "background")
@@ -367,7 +367,7 @@ def log_versus_prediction_metrics(spark: SparkSession, tables: str) -> DataFrame
 
 def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Runs ranked within each dataset by macro map50_95 of their last checkpoint."""
-    ev = _evaluation(spark, tables)
+    ev = _evaluation(spark, tables, "last.pt")
     macro = ev.class_report("last.pt").filter(F.col("label") == "macro avg")
     datasets = ev.run_sets.groupBy("run_id").agg(F.min("dataset").alias("dataset"))
     models = read_run_configs(spark, tables).select("run_id", "model_name")
@@ -394,7 +394,7 @@ def compare_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_run_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's report files as text in the stored layouts."""
-    ev = _evaluation(spark, tables)
+    ev = _evaluation(spark, tables, "best.pt")
     return rep.export_run_reports(
         log_class_report(spark, tables),
         run_summary(spark, tables),

@@ -15,27 +15,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+MAX_BUCKETS = 4096
+ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucket(confidence: Column, buckets: int) -> Column:
-    raw = F.floor(confidence * F.lit(float(buckets)))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
+def _bucket(confidence: Column, buckets: Column) -> Column:
+    raw = F.floor(confidence * buckets.cast("double"))
+    return F.least(F.greatest(raw, F.lit(0)), buckets - 1).cast("int")
 
 
-def ranked_curve(rows: DataFrame, group_cols: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked_curve(
+    rows: DataFrame, group_cols: list[str], max_buckets: int = MAX_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Rank, running true positives, precision and envelope per detection.
 
     ``last_of_confidence`` marks the last rank of each confidence value (equal
     confidences always share a bucket).
 
     ``rows`` holds ``group_cols``, confidence, image_path, det_idx and a
-    boolean ``tp``; (image_path, det_idx) must be unique inside a group.
+    boolean ``tp``; (image_path, det_idx) must be unique inside a group. Each
+    curve gets about one bucket per ``rows_per_bucket`` detections (at most
+    ``max_buckets``), so a short curve is one window partition and a long one
+    is split into equal confidence steps.
     """
     g = list(group_cols)
-    rows = rows.withColumn("bucket", _bucket(F.col("confidence"), buckets)).withColumn(
-        "tp_i", F.col("tp").cast("long")
+    sizes = rows.groupBy(*g).agg(
+        F.least(F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket))), F.lit(max_buckets)).cast("int").alias("n_buckets")
     )
+    rows = rows.join(sizes, g).withColumn("bucket", _bucket(F.col("confidence"), F.col("n_buckets"))).withColumn(
+        "tp_i", F.col("tp").cast("long")
+    ).drop("n_buckets")
     per_bucket = rows.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("tp_i").alias("n_tp"))
     before = Window.partitionBy(*g).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

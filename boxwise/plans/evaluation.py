@@ -81,8 +81,14 @@ class Evaluation:
         conf: float = 0.25,
         iou: float = 0.7,
         truth: DataFrame | None = None,
+        checkpoint: str | None = None,
     ):
         self.predictions = predictions
+        # Detections of one checkpoint only (image sets still come from every checkpoint);
+        # the filter reaches the Parquet scan.
+        self.scored_predictions = (
+            predictions if checkpoint is None else predictions.filter(F.col("checkpoint") == F.lit(checkpoint))
+        )
         if truth is not None:
             self.__dict__["truth"] = truth
         self.manifests = manifests
@@ -108,7 +114,7 @@ class Evaluation:
     @cached_property
     def scored(self) -> DataFrame:
         """(run_id, checkpoint) pairs present in the predictions."""
-        return self.predictions.select(*RUN_KEYS).distinct()
+        return self.scored_predictions.select(*RUN_KEYS).distinct()
 
     @cached_property
     def run_sets(self) -> DataFrame:
@@ -158,7 +164,7 @@ class Evaluation:
         The predictions are hash partitioned by image_path once; the grouping
         and the join to the truth both reuse that partitioning.
         """
-        preds = self.predictions.select(*_PRED_COLUMNS).repartition("image_path")
+        preds = self.scored_predictions.select(*_PRED_COLUMNS).repartition("image_path")
         grouped = detection_groups(preds)
         truth = self.truth.select("image_path", "objects")
         return grouped.join(truth, "image_path").select(

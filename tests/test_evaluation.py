@@ -102,7 +102,7 @@ def test_ranked_curve_buckets_agree_with_one_sort(spark):
         conf = round(rng.choice([rng.random(), 0.5, 0.25]), 4)  # many ties on purpose
         rows.append(Row(g="a", confidence=conf, image_path=f"img{rng.randrange(50):03d}", det_idx=i, tp=rng.random() < 0.3))
     df = spark.createDataFrame(rows)
-    got = {r["det_idx"]: r for r in ranked_curve(df, ["g"], buckets=16).collect()}
+    got = {r["det_idx"]: r for r in ranked_curve(df, ["g"], rows_per_bucket=200).collect()}
     order = sorted(rows, key=lambda r: (-r.confidence, r.image_path, r.det_idx))
     cum, prec = 0, []
     for rank, r in enumerate(order, start=1):
