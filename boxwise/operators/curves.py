@@ -25,58 +25,79 @@ def _bucket(confidence: Column, buckets: Column) -> Column:
 
 
 def ranked_curve(
-    rows: DataFrame, group_cols: list[str], max_buckets: int = MAX_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET
+    rows: DataFrame,
+    group_cols: list[str],
+    flags: int = 1,
+    max_buckets: int = MAX_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Rank, running true positives, precision and envelope per detection.
 
-    ``last_of_confidence`` marks the last rank of each confidence value (equal
-    confidences always share a bucket).
-
-    ``rows`` holds ``group_cols``, confidence, image_path, det_idx and a
-    boolean ``tp``; (image_path, det_idx) must be unique inside a group. Each
-    curve gets about one bucket per ``rows_per_bucket`` detections (at most
+    ``rows`` holds ``group_cols``, confidence, image_path, det_idx and ``tp``,
+    an array of ``flags`` booleans: one curve per flag (IoU threshold) over the
+    same detection order, so every detection is ranked once for all of them.
+    (image_path, det_idx) must be unique inside a group. Each group gets about
+    one confidence bucket per ``rows_per_bucket`` detections (at most
     ``max_buckets``), so a short curve is one window partition and a long one
     is split into equal confidence steps.
+
+    Adds ``rank``, and arrays ``cum_tp``, ``precision`` and ``envelope`` with
+    one entry per flag, plus ``last_of_confidence`` marking the last rank of
+    each confidence value (equal confidences always share a bucket).
     """
     g = list(group_cols)
+    ks = range(flags)
     sizes = rows.groupBy(*g).agg(
         F.least(F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket))), F.lit(max_buckets)).cast("int").alias("n_buckets")
     )
-    rows = rows.join(sizes, g).withColumn("bucket", _bucket(F.col("confidence"), F.col("n_buckets"))).withColumn(
-        "tp_i", F.col("tp").cast("long")
-    ).drop("n_buckets")
-    per_bucket = rows.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("tp_i").alias("n_tp"))
+    rows = (
+        rows.join(sizes, g)
+        .withColumn("bucket", _bucket(F.col("confidence"), F.col("n_buckets")))
+        .select(*g, "bucket", "confidence", "image_path", "det_idx", "tp", *[F.col("tp")[k].cast("long").alias(f"t{k}") for k in ks])
+    )
+    per_bucket = rows.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"t{k}").alias(f"n{k}") for k in ks])
     before = Window.partitionBy(*g).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *g,
         "bucket",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("off_n"),
-        F.coalesce(F.sum("n_tp").over(before), F.lit(0)).alias("off_tp"),
-    )
-    inside = Window.partitionBy(*g, "bucket").orderBy(
-        F.col("confidence").desc(), F.col("image_path"), F.col("det_idx")
+        *[F.coalesce(F.sum(f"n{k}").over(before), F.lit(0)).alias(f"off{k}") for k in ks],
     )
+    inside = Window.partitionBy(*g, "bucket").orderBy(F.col("confidence").desc(), F.col("image_path"), F.col("det_idx"))
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        rows.join(offsets, [*g, "bucket"])
-        .withColumn("rank", (F.col("off_n") + F.row_number().over(inside)).cast("long"))
-        .withColumn("cum_tp", (F.col("off_tp") + F.sum("tp_i").over(running)).cast("long"))
-        .withColumn("precision", F.col("cum_tp") / F.col("rank"))
-        .withColumn("last_of_confidence", F.coalesce(F.lead("confidence").over(inside) != F.col("confidence"), F.lit(True)))
+    ranked = rows.join(offsets, [*g, "bucket"]).select(
+        *g,
+        "bucket",
+        "confidence",
+        "image_path",
+        "det_idx",
+        "tp",
+        (F.col("off_n") + F.row_number().over(inside)).cast("long").alias("rank"),
+        *[(F.col(f"off{k}") + F.sum(f"t{k}").over(running)).cast("long").alias(f"c{k}") for k in ks],
+        F.coalesce(F.lead("confidence").over(inside) != F.col("confidence"), F.lit(True)).alias("last_of_confidence"),
     )
+    ranked = ranked.select("*", *[(F.col(f"c{k}") / F.col("rank")).alias(f"p{k}") for k in ks])
     reverse = (
         Window.partitionBy(*g, "bucket")
         .orderBy(F.col("confidence").asc(), F.col("image_path").desc(), F.col("det_idx").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = ranked.withColumn("local_env", F.max("precision").over(reverse))
-    bucket_best = ranked.groupBy(*g, "bucket").agg(F.max("precision").alias("bucket_max"))
+    ranked = ranked.select("*", *[F.max(f"p{k}").over(reverse).alias(f"e{k}") for k in ks])
+    bucket_best = ranked.groupBy(*g, "bucket").agg(*[F.max(f"p{k}").alias(f"b{k}") for k in ks])
     later = Window.partitionBy(*g).orderBy(F.col("bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    later_best = bucket_best.select(*g, "bucket", F.max("bucket_max").over(later).alias("later_max"))
-    return (
-        ranked.join(later_best, [*g, "bucket"])
-        .withColumn("envelope", F.greatest(F.col("local_env"), F.coalesce(F.col("later_max"), F.lit(0.0))))
-        .drop("off_n", "off_tp", "local_env", "later_max", "tp_i")
+    later_best = bucket_best.select(*g, "bucket", *[F.max(f"b{k}").over(later).alias(f"l{k}") for k in ks])
+    out = ranked.join(later_best, [*g, "bucket"])
+    return out.select(
+        *g,
+        "confidence",
+        "image_path",
+        "det_idx",
+        "tp",
+        "rank",
+        F.array(*[F.col(f"c{k}") for k in ks]).alias("cum_tp"),
+        F.array(*[F.col(f"p{k}") for k in ks]).alias("precision"),
+        F.array(*[F.greatest(F.col(f"e{k}"), F.coalesce(F.col(f"l{k}"), F.lit(0.0))) for k in ks]).alias("envelope"),
+        "last_of_confidence",
     )
 
 

@@ -226,14 +226,33 @@ class Evaluation:
 
     @cached_property
     def curve(self) -> DataFrame:
-        """Ranked precision-recall rows per (run, checkpoint, class, threshold)."""
-        rows = self.match_rows().select(*CLASS_KEYS, "threshold", "confidence", "image_path", "det_idx", "tp")
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        return ranked_curve(rows, [*CLASS_KEYS, "threshold"])
+        """Ranked detections per (run, checkpoint, class), one curve per threshold side by side."""
+        rows = self.matches.select(*CLASS_KEYS, "confidence", "image_path", "det_idx", "tp")
+        return ranked_curve(rows, CLASS_KEYS, flags=len(THRESHOLDS))
+
+    def curve_rows(self) -> DataFrame:
+        """The curves as one row per detection and threshold."""
+        cells = F.arrays_zip(
+            F.col("tp").alias("tp"), F.col("cum_tp").alias("cum_tp"), F.col("precision").alias("precision"),
+            F.col("envelope").alias("envelope"),
+        )
+        return self.curve.select(
+            *CLASS_KEYS, "rank", "confidence", "last_of_confidence", F.posexplode(cells).alias("pos", "c")
+        ).select(
+            *CLASS_KEYS,
+            (F.lit(THRESHOLDS[0]) + F.col("pos") * 5).cast("int").alias("threshold"),
+            "rank",
+            "confidence",
+            "last_of_confidence",
+            F.col("c.tp").alias("tp"),
+            F.col("c.cum_tp").alias("cum_tp"),
+            F.col("c.precision").alias("precision"),
+            F.col("c.envelope").alias("envelope"),
+        )
 
     def pr_curve(self) -> DataFrame:
         support = self.support
-        return self.curve.join(support, ["run_id", "class_id"], "left").select(
+        return self.curve_rows().join(support, ["run_id", "class_id"], "left").select(
             *CLASS_KEYS,
             "threshold",
             "rank",
@@ -246,7 +265,7 @@ class Evaluation:
 
     def average_precision(self) -> DataFrame:
         """map50 and map50_95 per (run, checkpoint, class) that has a true positive."""
-        tps = self.curve.filter("tp").join(self.support, ["run_id", "class_id"])
+        tps = self.curve_rows().filter("tp").join(self.support, ["run_id", "class_id"])
         per_t = tps.groupBy(*CLASS_KEYS, "threshold").agg(
             (F.sum(F.col("envelope") * recall_points("cum_tp", "support")) / F.lit(101.0)).alias("ap")
         )
@@ -392,7 +411,7 @@ class Evaluation:
 
     def f1_optimal_threshold(self) -> DataFrame:
         """Confidence cut with the best F1 at IoU 50, ties to the higher cut."""
-        at50 = self.curve.filter(F.col("threshold") == THRESHOLDS[0]).filter(F.col("last_of_confidence"))
+        at50 = self.curve_rows().filter(F.col("threshold") == THRESHOLDS[0]).filter(F.col("last_of_confidence"))
         ends = at50.join(self.support.filter("support > 0"), ["run_id", "class_id"]).withColumn(
             "recall", F.col("cum_tp") / F.col("support")
         )

@@ -52,9 +52,18 @@ def _parse_yaml(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
-    """One row per manifest with its split map and class-name map, plus ``dataset``."""
+    """One row per manifest with its split map and class-name map, plus ``dataset``.
+
+    Manifests are a handful of small files read by many steps of one job, so
+    the parsed table is built once per input DataFrame and kept persisted.
+    """
+    cached = getattr(manifests, "_parsed_manifests", None)
+    if cached is not None:
+        return cached
     parsed = manifests.select("manifest_path", "yaml_text").mapInPandas(_parse_yaml, PARSED_SCHEMA)
-    return parsed.withColumn("dataset", F.regexp_extract("manifest_path", r"([^/]+)/[^/]*$", 1))
+    parsed = parsed.withColumn("dataset", F.regexp_extract("manifest_path", r"([^/]+)/[^/]*$", 1)).persist()
+    manifests._parsed_manifests = parsed
+    return parsed
 
 
 def dataset_splits(manifests: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def test_ranked_curve_buckets_agree_with_one_sort(spark):
     for i in range(3000):
         conf = round(rng.choice([rng.random(), 0.5, 0.25]), 4)  # many ties on purpose
         rows.append(Row(g="a", confidence=conf, image_path=f"img{rng.randrange(50):03d}", det_idx=i, tp=rng.random() < 0.3))
-    df = spark.createDataFrame(rows)
+    df = spark.createDataFrame(rows).withColumn("tp", F.array("tp"))
     got = {r["det_idx"]: r for r in ranked_curve(df, ["g"], rows_per_bucket=200).collect()}
     order = sorted(rows, key=lambda r: (-r.confidence, r.image_path, r.det_idx))
     cum, prec = 0, []
@@ -109,12 +109,12 @@ def test_ranked_curve_buckets_agree_with_one_sort(spark):
         cum += r.tp
         prec.append(cum / rank)
         assert got[r.det_idx]["rank"] == rank
-        assert got[r.det_idx]["cum_tp"] == cum
+        assert got[r.det_idx]["cum_tp"] == [cum]
     env = prec[:]
     for i in range(len(env) - 2, -1, -1):
         env[i] = max(env[i], env[i + 1])
     for rank, r in enumerate(order, start=1):
-        assert got[r.det_idx]["envelope"] == pytest.approx(env[rank - 1])
+        assert got[r.det_idx]["envelope"][0] == pytest.approx(env[rank - 1])
 
 
 def test_confusion_rows_sum_to_support(spark, tiny):
