@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 
-# IoU thresholds in percent: 50, 55, ..., 95.
-THRESHOLDS = list(range(50, 100, 5))
-
-
 def strip_ws(col: Column) -> Column:
     """Trim all surrounding white space (F.trim only removes blanks)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")
@@ -60,21 +56,3 @@ def metric_slug(name: Column) -> Column:
 def fixed2(value: Column) -> Column:
     """Exactly two decimals, rounded half up, no grouping separators."""
     return F.format_string("%.2f", F.round(value, 2))
-
-
-def box_iou_sql(a: str, b: str) -> tuple[str, str]:
-    """SQL for the intersection and union areas of two boxes with fields x1, y1, x2, y2."""
-    iw = f"greatest(0D, least({a}.x2, {b}.x2) - greatest({a}.x1, {b}.x1))"
-    ih = f"greatest(0D, least({a}.y2, {b}.y2) - greatest({a}.y1, {b}.y1))"
-    inter = f"({iw} * {ih})"
-    union = f"(({a}.x2 - {a}.x1) * ({a}.y2 - {a}.y1) + ({b}.x2 - {b}.x1) * ({b}.y2 - {b}.y1) - {inter})"
-    return inter, union
-
-
-def iou_sql(a: str, b: str) -> str:
-    inter, union = box_iou_sql(a, b)
-    return f"(CASE WHEN {union} = 0 THEN 0D ELSE {inter} / {union} END)"
-
-
-def iou_col(a: str, b: str) -> Column:
-    return F.expr(iou_sql(a, b))

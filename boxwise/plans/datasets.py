@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxwise.functions.expressions import INTEGER_RE, NUMBER_RE, iou_sql, label_path_of, parent_dir
+from boxwise.functions.expressions import INTEGER_RE, NUMBER_RE, label_path_of, parent_dir
+from boxwise.functions.geometry import iou_sql
 from boxwise.functions.png import NotDecodable, decode_bgr
 from boxwise.session import bounded_broadcast
 from boxwise.sources.images import image_catalog, image_size, locate_images
