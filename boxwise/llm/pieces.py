@@ -20,18 +20,17 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwise.llm.blocks import documents
+from boxwise.llm.blocks import byte_blocks, documents
 
 SPACE = "▁"
 #: Letters, or other signs, with the spaces before them. No piece reaches over such a border.
 WORDS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:(?!{SPACE})[\W\d_¹²³])+)|{SPACE}+")
 #: Words and piece pairs that a worker keeps; older ones are worked out again.
 REMEMBERED = 500_000
-BLOCK_CHARS = 1 << 20
 
 
 class Vocabulary:
@@ -46,15 +45,14 @@ class Vocabulary:
         self.bytes = {i: int(self.texts[i][3:5], 16) for i in ids if model.is_byte(i)}
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.scores = {self.texts[i]: model.get_score(i) for i in ids if i not in self.bytes and i not in special}
-        self.ids = {t: i for i, t in enumerate(self.texts) if t in self.scores}
-        self.byte_ids = {b: i for i, b in self.bytes.items()}
-        if len(self.byte_ids) != 256 or not all(map(WORDS.fullmatch, self.scores)):
+        self.packed = {self.texts[i]: np.int32(i).tobytes() for i in ids if i not in special}
+        if len(self.bytes) != 256 or not all(map(WORDS.fullmatch, self.scores)):
             raise ValueError(f"{model_file} is no merge vocabulary with byte pieces and without pieces over word borders")
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids of known words, four bytes each
         self.apart: dict[tuple[str, str], bool] = {}
         merges = {t: self._merges(t) for t in self.scores}
         self.merges = {t: m for t, m in merges.items() if m[-1][0] == t}
-        self.endings = {t[i:] for t in self.merges for i in range(len(t))}
+        self.endings = {t[i:]: t[i:] in self.merges for t in self.merges for i in range(len(t))}
         self.raw = [b"" if i in special else self.texts[i].replace(SPACE, " ").encode() for i in ids]
         for i, byte in self.bytes.items():
             self.raw[i] = bytes([byte])
@@ -100,35 +98,37 @@ class Vocabulary:
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                start = end - 1
-                while start and word[start - 1 : end] in endings:
+                fitting, start = [], end - 1
+                while start >= 0 and (whole := endings.get(piece := word[start:end])) is not None:
+                    if whole:
+                        fitting.append(piece)
                     start -= 1
-                for at in range(start, end):
-                    piece = word[at:end]
-                    if piece in merges:
-                        pair = last[at], piece
-                        if pair not in apart:
-                            apart[pair] = pair[0] not in merges or self._stay_apart(*pair)
-                        if apart[pair]:
-                            break
+                for piece in reversed(fitting):
+                    pair = last[end - len(piece)], piece
+                    if (known := apart.get(pair)) is None:
+                        known = apart[pair] = pair[0] not in merges or self._stay_apart(*pair)
+                    if known:
+                        break
+                else:
+                    piece = word[end - 1]
                 last.append(piece)  # a letter without a piece of its own stands alone
             self.words[word], before = self._ids(last), word
 
-    def _ids(self, last: list[str]) -> tuple[int, ...]:
+    def _ids(self, last: list[str]) -> bytes:
         pieces, end = [], len(last) - 1
         while end:
             pieces.append(last[end])
             end -= len(last[end])
-        known = [self.ids.get(p) for p in reversed(pieces)]
-        if None in known:
-            raw = ([i] if i is not None else [self.byte_ids[b] for b in p.encode()] for i, p in zip(known, reversed(pieces), strict=True))
-            return tuple(chain.from_iterable(raw))
-        return tuple(known)
+        return b"".join([self.packed.get(p) or self._byte_pieces(p) for p in reversed(pieces)])
+
+    def _byte_pieces(self, letter: str) -> bytes:
+        return b"".join(self.packed[f"<0x{byte:02X}>"] for byte in letter.encode())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The piece ids of each text."""
         split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self.learn(set(chain.from_iterable(split)))
-        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
@@ -147,15 +147,14 @@ def encoded(model_file: str) -> Callable[[Column], Column]:
     end marks. Every executor must have the model file.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model_file)
         for batch in batches:
-            texts, out = batch.fillna(""), []
-            blocks = (texts.str.len().cumsum() // BLOCK_CHARS).to_numpy()
-            for _, block in texts.groupby(blocks):
-                out += known.encode(block.tolist())
-            yield pd.Series(out, dtype=object)
+            ids = [np.zeros(0, np.int32)]
+            for start, end, _, _ in byte_blocks(batch):
+                ids += known.encode(batch.slice(start, end - start).fill_null("").to_pylist())
+            yield pa.ListArray.from_arrays(np.cumsum([len(x) for x in ids], dtype=np.int32), np.concatenate(ids))
 
     return encode
 
@@ -167,15 +166,19 @@ def decoded(model_file: str) -> Callable[[Column], Column]:
     back with spaces there; every other text comes back as it was.
     """
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model_file)
         for batch in batches:
-            yield pd.Series([known.decode(np.asarray(() if x is None else x, np.int64)) for x in batch], dtype=object)
+            yield pa.array([known.decode(np.asarray(() if x is None else x, np.int64)) for x in map(_values, batch)], pa.string())
 
     return decode
 
 
+def _values(ids: pa.ListScalar) -> np.ndarray | None:
+    return ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else None
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """The documents with their ``piece_ids``, ``n_pieces`` and the text ``decoded`` from the ids again."""
     ids = docs.withColumn("piece_ids", encoded(model_file)("text"))
