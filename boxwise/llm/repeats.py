@@ -10,8 +10,19 @@ from pyspark.sql import functions as F
 
 
 def version() -> Column:
-    """Tells texts apart that come under one doc_id."""
-    return F.xxhash64("text").alias("version")
+    """Tells texts apart that come under one doc_id: 32 bits of a hash."""
+    return F.xxhash64("text").bitwiseAND(0xFFFFFFFF).alias("version")
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and an array ``spans`` of all documents, null where a text has none.
+
+    ``spans`` has ``doc_id``, ``version`` and the columns that become the array's.
+    """
+    fields = [c for c in spans.columns if c not in ("doc_id", "version")]
+    grouped = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*fields)).alias("spans"))
+    texts = docs.select("doc_id", "text", version()).join(grouped, ["doc_id", "version"], "left")
+    return texts.select("doc_id", "text", "spans")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +52,5 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     row for each input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     and ``kept`` (binary).
     """
-    grouped = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.select("doc_id", "text", version()).join(grouped, ["doc_id", "version"], "left")
     out = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return texts.select("doc_id", "text", "spans").mapInArrow(_cut, out)
+    return with_spans(docs, spans).mapInArrow(_cut, out)
