@@ -30,7 +30,7 @@ SPACE = "▁"
 #: Letters, or other signs, with the spaces before them. No piece reaches over such a border.
 WORDS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:(?!{SPACE})[\W\d_¹²³])+)|{SPACE}+")
 #: Words and piece pairs that a worker keeps; older ones are worked out again.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class Vocabulary:
