@@ -14,11 +14,6 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def text_lines(col: Column) -> Column:
-    """Split text on LF, CRLF or CR. A final empty piece after the last line end is dropped."""
-    return F.split(F.regexp_replace(col, r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n")
-
-
 def parent_dir(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
@@ -54,5 +49,5 @@ def metric_slug(name: Column) -> Column:
 
 
 def fixed2(value: Column) -> Column:
-    """Exactly two decimals, rounded half up, no grouping separators."""
-    return F.format_string("%.2f", F.round(value, 2))
+    """Exactly two decimals, rounded half up, no grouping separators; null for null."""
+    return F.when(value.isNotNull(), F.format_string("%.2f", F.round(value, 2)))

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, tables)``, where ``tables`` is a folder holding
 one Parquet table per input (``predictions.parquet``, ``label_files.parquet``
-and so on), and returns a lazy DataFrame. The functions only wire inputs to
-the plans in :mod:`boxwise.plans`; call those directly to run on other
+and so on), and returns a DataFrame. Results that others read as files or tables are also
+written, to new folders under the checkpoint root. The functions only wire
+inputs to the plans in :mod:`boxwise.plans`; call those directly to run on other
 sources.
 """
 
@@ -17,10 +18,11 @@ from boxwise.plans import detections as det
 from boxwise.plans import reports as rep
 from boxwise.plans import runlogs as logs
 from boxwise.plans import merge, runs
-from boxwise.plans.evaluation import Evaluation, block_average_precision
+from boxwise.plans.evaluation import Evaluation
 from boxwise.sources import images as img
 from boxwise.sources import manifests as man
 from boxwise.session import scratch_path
+from boxwise.sinks.files import label_file_rows, write_named_files
 from boxwise.sources.tables import read_table
 from boxwise.streaming import evaluation as stream_eval
 from boxwise.streaming import uploads
@@ -30,6 +32,18 @@ def _t(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables, n) for n in names]
 
 
+def _stream_path(tables: str, name: str) -> str:
+    """A pattern that names only this table; as a pattern, a single file can be streamed like a folder."""
+    return f"{tables.rstrip('/')}/{name}.parque[t]"
+
+
+def _table(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table in a new folder under the checkpoint root, and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _evaluation(spark: SparkSession, tables: str, checkpoint: str | None = None) -> Evaluation:
     p, m, i, lab = _t(spark, tables, "predictions", "manifests", "image_files", "label_files")
     return Evaluation(p, m, i, lab, checkpoint=checkpoint)
@@ -50,7 +64,7 @@ def dataset_classes(spark: SparkSession, tables: str) -> DataFrame:
 
 def image_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Every image file in the dataset folders with split, size and label state."""
-    return img.image_catalog(*_t(spark, tables, "manifests", "image_files", "label_files"))
+    return img.image_catalog(*_t(spark, tables, "manifests", "image_files", "label_files")).drop("label_path")
 
 
 def decode_pixels(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,8 +73,15 @@ def decode_pixels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prepare_annotations(spark: SparkSession, tables: str) -> DataFrame:
-    """One validated true object per label line, in pixels."""
-    return ds.prepare_annotations(*_t(spark, tables, "manifests", "image_files", "label_files"))
+    """One validated true object per label line, in pixels.
+
+    Writes the annotations, the rejected label lines and the images without
+    objects as tables under the checkpoint root, and returns the first.
+    """
+    inputs = _t(spark, tables, "manifests", "image_files", "label_files")
+    _table(ds.quarantine_label_lines(*inputs), "quarantined-label-lines")
+    _table(ds.objects_per_image(*inputs).filter("n_objects = 0").select("image_path", "dataset", "split"), "background-images")
+    return _table(ds.prepare_annotations(*inputs), "annotations")
 
 
 def quarantine_label_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,14 +139,37 @@ def suppress_overlaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def finalize_detections(spark: SparkSession, tables: str) -> DataFrame:
-    """Finished boxes per image with class names and normalised label values."""
-    return det.finalize_detections(*_t(spark, tables, "predictions", "image_files", "manifests"))
+    """Finished boxes per image with class names and normalised label values.
+
+    Writes them as a table, and one label text for each scored image.
+    """
+    p, i, m = _t(spark, tables, "predictions", "image_files", "manifests")
+    finished = _table(det.finalize_detections(p, i, m), "finished-detections")
+    write_named_files(label_file_rows(det.box_label_files(p, finished)), scratch_path(spark, "labels"))
+    return finished
 
 
 def box_label_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Label text of every scored image."""
+    """Label text of every scored image, also written as one named file each."""
     p, i, m = _t(spark, tables, "predictions", "image_files", "manifests")
-    return det.box_label_files(p, det.finalize_detections(p, i, m))
+    labels = _table(det.box_label_files(p, det.finalize_detections(p, i, m)), "label-texts")
+    write_named_files(label_file_rows(labels), scratch_path(spark, "labels"))
+    return labels
+
+
+def pair_actual_predicted(spark: SparkSession, tables: str, run_id: str | None = None, checkpoint: str = "best.pt") -> DataFrame:
+    """True and predicted objects of each review image side by side.
+
+    Without ``run_id`` it is the run with the most predictions on the
+    checkpoint, the first by name on a tie.
+    """
+    m, i, lab, p = _t(spark, tables, "manifests", "image_files", "label_files", "predictions")
+    p = p.filter(F.col("checkpoint") == checkpoint)
+    if run_id is None:
+        largest = p.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").first()
+        run_id = largest["run_id"] if largest else ""
+    finished = det.finalize_detections(p.filter(F.col("run_id") == run_id), i, m)
+    return det.pair_actual_predicted(ds.sample_review_images(m, i, lab), ds.objects_per_image(m, i, lab), finished)
 
 
 def detection_captions(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,14 +194,14 @@ def merge_predictions_table(spark: SparkSession, tables: str) -> DataFrame:
     the whole prediction table is merged as one batch.
     """
     table = merge.predictions_table(spark, scratch_path(spark, "predictions-table"))
-    merge.merge_deliveries(table, *_t(spark, tables, "predictions"), version=1)
+    merge.merge_deliveries(table, *_t(spark, tables, "predictions"))
     return table.read()
 
 
 def ingest_upload_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Uploads taken in by the intake stream: one row per inbox file."""
     root = scratch_path(spark, "upload-intake")
-    query = uploads.start_upload_intake(spark, tables, f"{root}/out", f"{root}/checkpoint", pattern="image_files.parquet")
+    query = uploads.start_upload_intake(spark, _stream_path(tables, "image_files"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return uploads.intake_result(spark, f"{root}/out")
 
@@ -167,7 +211,7 @@ def incremental_evaluation_stream(spark: SparkSession, tables: str) -> DataFrame
     m, i, lab = _t(spark, tables, "manifests", "image_files", "label_files")
     root = scratch_path(spark, "incremental-evaluation")
     state = stream_eval.IncrementalEvaluation(spark, f"{root}/state", m, i, lab)
-    query = stream_eval.start_incremental_evaluation(state, tables, f"{root}/checkpoint", pattern="predictions.parquet")
+    query = stream_eval.start_incremental_evaluation(state, _stream_path(tables, "predictions"), f"{root}/checkpoint")
     query.awaitTermination()
     return state.result()
 
@@ -191,8 +235,9 @@ def evaluate_checkpoints(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_average_precision(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate map50 and map50_95 from per-confidence-block counts."""
-    return block_average_precision(_evaluation(spark, tables))
+    """map50 and map50_95 per run, checkpoint and class, without the other measures."""
+    measures = _evaluation(spark, tables).evaluate()
+    return measures.select("run_id", "checkpoint", "class_id", "support", "map50", "map50_95")
 
 
 def pr_curve(spark: SparkSession, tables: str) -> DataFrame:
@@ -238,8 +283,11 @@ def prediction_class_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """True against predicted class counts on best.pt."""
-    return _evaluation(spark, tables, "best.pt").confusion_matrix("best.pt")
+    """True against predicted class counts on best.pt, also written as one matrix file for each run."""
+    ev = _evaluation(spark, tables, "best.pt")
+    cells = _table(ev.confusion_matrix("best.pt"), "confusion-cells")
+    write_named_files(rep.confusion_files(cells, ev.classes), scratch_path(spark, "confusion-matrices"))
+    return cells
 
 
 def confusion_normalized(spark: SparkSession, tables: str) -> DataFrame:
@@ -263,6 +311,10 @@ def confused_class_pairs(spark: SparkSession, tables: str, k: int = 5) -> DataFr
 # ---- run reporting ------------------------------------------------------------------------------------
 
 
+def _logged_report(spark: SparkSession, tables: str) -> DataFrame:
+    return logs.log_class_report(*_t(spark, tables, "log_files", "checkpoint_files"))
+
+
 def log_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Validation logs as ordered, tagged lines."""
     return logs.log_lines(*_t(spark, tables, "log_files"))
@@ -274,8 +326,8 @@ def log_blocks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_validation_logs(spark: SparkSession, tables: str) -> DataFrame:
-    """One metric row per closed block and row."""
-    return logs.parse_validation_logs(*_t(spark, tables, "log_files", "checkpoint_files"))
+    """One metric row per closed block and row, written as the class metrics table."""
+    return _table(logs.parse_validation_logs(*_t(spark, tables, "log_files", "checkpoint_files")), "class-metrics")
 
 
 def model_cost(spark: SparkSession, tables: str) -> DataFrame:
@@ -289,8 +341,8 @@ def loss_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Losses joined with logged validation metrics on recovered epoch."""
-    return logs.training_history(*_t(spark, tables, "loss_files", "log_files", "checkpoint_files"))
+    """Losses joined with logged validation metrics on recovered epoch, written as a table."""
+    return _table(logs.training_history(*_t(spark, tables, "loss_files", "log_files", "checkpoint_files")), "training-metrics")
 
 
 def epoch_metrics_wide(spark: SparkSession, tables: str) -> DataFrame:
@@ -299,8 +351,10 @@ def epoch_metrics_wide(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def log_class_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Class report of each run's final logged epoch."""
-    return logs.log_class_report(*_t(spark, tables, "log_files", "checkpoint_files"))
+    """Class report of each run's final logged epoch, also written as one CSV for each run."""
+    report = _table(_logged_report(spark, tables), "class-report")
+    write_named_files(rep.class_report_files(report), scratch_path(spark, "class-reports"))
+    return report
 
 
 def run_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -320,12 +374,14 @@ def best_epoch_by_val_loss(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Heat-map cells of every logged class report."""
-    return rep.report_cells(log_class_report(spark, tables))
+    return rep.report_cells(_logged_report(spark, tables))
 
 
 def read_run_configs(spark: SparkSession, tables: str) -> DataFrame:
-    """All valid run configs as one typed dimension."""
-    return runs.read_run_configs(*_t(spark, tables, "run_configs"))
+    """All valid run configs as one typed dimension; the others are written to a quarantine table."""
+    configs = _t(spark, tables, "run_configs")[0]
+    _table(runs.quarantined_configs(configs), "quarantined-configs")
+    return runs.read_run_configs(configs)
 
 
 def checkpoint_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -340,7 +396,7 @@ def run_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 def sweep_progress(spark: SparkSession, tables: str) -> DataFrame:
     """Finished, crashed and unreported runs per model and dataset."""
-    return runs.sweep_progress(run_catalog(spark, tables), log_class_report(spark, tables))
+    return runs.sweep_progress(run_catalog(spark, tables), _logged_report(spark, tables))
 
 
 def evaluation_sweep(spark: SparkSession, tables: str) -> DataFrame:
@@ -352,7 +408,7 @@ def evaluation_sweep(spark: SparkSession, tables: str) -> DataFrame:
 
 def log_versus_prediction_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Logged against recomputed per-class metrics of each run's last checkpoint."""
-    logged = log_class_report(spark, tables).filter(~F.col("label").isin("macro avg", "weighted avg"))
+    logged = _logged_report(spark, tables).filter(~F.col("label").isin("macro avg", "weighted avg"))
     predicted = prediction_class_report(spark, tables).filter(~F.col("label").isin("macro avg", "weighted avg"))
     joined = logged.alias("l").join(predicted.alias("p"), ["run_id", "label"])
     cols = []
@@ -370,7 +426,7 @@ def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     ev = _evaluation(spark, tables, "last.pt")
     macro = ev.class_report("last.pt").filter(F.col("label") == "macro avg")
     datasets = ev.run_sets.groupBy("run_id").agg(F.min("dataset").alias("dataset"))
-    models = read_run_configs(spark, tables).select("run_id", "model_name")
+    models = runs.read_run_configs(*_t(spark, tables, "run_configs")).select("run_id", "model_name")
     cost = model_cost(spark, tables).select("run_id", "parameters", "gflops")
     out = macro.join(datasets, "run_id").join(models, "run_id", "left").join(cost, "run_id", "left")
     rank = F.dense_rank().over(Window.partitionBy("dataset").orderBy(F.col("map50_95").desc())).cast("int")
@@ -388,16 +444,21 @@ def stored_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compare_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Union of every complete stored report with network cost."""
-    return rep.compare_runs(*_t(spark, tables, "report_files"))
+    """Union of every complete stored report with network cost, also written as comparison_report.csv."""
+    compared = rep.compare_runs(*_t(spark, tables, "report_files"))
+    write_named_files(rep.comparison_file(compared), scratch_path(spark, "comparison"))
+    return compared
 
 
 def export_run_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's report files as text in the stored layouts."""
+    """Each run's report files in the stored layouts, written under their names and returned as text."""
     ev = _evaluation(spark, tables, "best.pt")
-    return rep.export_run_reports(
-        log_class_report(spark, tables),
+    files = rep.export_run_reports(
+        _table(_logged_report(spark, tables), "class-report"),
         run_summary(spark, tables),
-        ev.confusion_matrix("best.pt"),
+        _table(ev.confusion_matrix("best.pt"), "confusion-cells"),
         ev.classes,
     )
+    files = _table(files, "report-texts")
+    write_named_files(files, scratch_path(spark, "reports"))
+    return files

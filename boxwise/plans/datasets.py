@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 from boxwise.functions.expressions import INTEGER_RE, NUMBER_RE, label_path_of, parent_dir
 from boxwise.functions.geometry import iou_sql
 from boxwise.functions.png import NotDecodable, decode_bgr
-from boxwise.session import bounded_broadcast
 from boxwise.sources.images import image_catalog, image_size, locate_images
 from boxwise.sources.manifests import class_maps, dataset_classes, dataset_splits
 
 OBJECT_FIELDS = ["ann_idx", "class_id", "x1", "y1", "x2", "y2"]
 
+# Coordinates are shares of the image's size; no pixel place could be stored beyond this.
+LARGEST_COORDINATE = 65536
+
 # Parsed label lines: number, trimmed text, tokens and the first rule the line breaks.
 _PARSED_LINES = f"""
 transform(
@@ -34,12 +36,11 @@ transform(
     'nums', slice(split(l.text, '\\\\s+'), 2, greatest(size(split(l.text, '\\\\s+')) - 1, 0)),
     'reason', CASE
       WHEN l.text = '' THEN 'blank'
-      WHEN NOT split(l.text, '\\\\s+')[0] RLIKE '{INTEGER_RE}'
-           OR try_cast(split(l.text, '\\\\s+')[0] AS INT) IS NULL THEN 'bad_class'
+      WHEN NOT split(l.text, '\\\\s+')[0] RLIKE '{INTEGER_RE}' THEN 'bad_class'
       WHEN NOT coalesce(array_contains(map_keys(class_names),
                                        try_cast(split(l.text, '\\\\s+')[0] AS INT)), false) THEN 'unknown_class'
       WHEN NOT forall(slice(split(l.text, '\\\\s+'), 2, greatest(size(split(l.text, '\\\\s+')) - 1, 0)),
-                      t -> t RLIKE '{NUMBER_RE}') THEN 'bad_number'
+                      t -> t RLIKE '{NUMBER_RE}' AND abs(cast(t AS DOUBLE)) <= {LARGEST_COORDINATE}) THEN 'bad_number'
       WHEN size(split(l.text, '\\\\s+')) < 2 OR size(split(l.text, '\\\\s+')) % 2 = 0 THEN 'odd_count'
     END))
 """
@@ -52,8 +53,8 @@ CASE WHEN decodable THEN
     'class_id', l.cls,
     'class_name', class_names[l.cls],
     'points', transform(sequence(0, size(l.nums) div 2 - 1), k -> named_struct(
-        'x', cast(cast(l.nums[2 * k] AS DOUBLE) * width AS INT),
-        'y', cast(cast(l.nums[2 * k + 1] AS DOUBLE) * height AS INT)))))
+        'x', try_cast(cast(l.nums[2 * k] AS DOUBLE) * width AS INT),
+        'y', try_cast(cast(l.nums[2 * k + 1] AS DOUBLE) * height AS INT)))))
 ELSE array() END
 """
 
@@ -68,7 +69,7 @@ def paired_images(manifests: DataFrame, image_files: DataFrame, label_files: Dat
         F.col("path").alias("image_path"), "dataset", "split", "label_path", image_size(F.col("content")).alias("info")
     ).select("image_path", "dataset", "split", "label_path", "info.*")
     labels = label_files.select(F.col("path").alias("label_path"), F.col("content").alias("label_text"))
-    maps = bounded_broadcast(class_maps(manifests))
+    maps = class_maps(manifests)
     return sized.join(labels, "label_path").join(maps, "dataset", "left")
 
 
@@ -152,7 +153,7 @@ def class_support(manifests: DataFrame, image_files: DataFrame, label_files: Dat
         .groupBy("dataset", "split", "class_id")
         .agg(F.count(F.lit(1)).alias("objects"), F.countDistinct("image_path").alias("images"))
     )
-    names = bounded_broadcast(dataset_classes(manifests).select("dataset", "class_id", "class_name"))
+    names = dataset_classes(manifests).select("dataset", "class_id", "class_name")
     per_class = per_class.join(names, ["dataset", "class_id"], "left")
     totals = imgs.groupBy("dataset", "split").agg(
         F.count("class_id").alias("objects"), F.countDistinct("image_path").alias("images")
@@ -178,7 +179,7 @@ def dataset_health(manifests: DataFrame, image_files: DataFrame, label_files: Da
     objects = (
         prepare_annotations(manifests, image_files, label_files).groupBy("dataset", "split").agg(F.count(F.lit(1)).alias("objects"))
     )
-    folders = bounded_broadcast(splits.select("dataset", "split", F.col("labels_dir").alias("folder")))
+    folders = splits.select("dataset", "split", F.col("labels_dir").alias("folder"))
     rejected = (
         quarantine_label_lines(manifests, image_files, label_files)
         .withColumn("folder", parent_dir(F.col("label_path")))

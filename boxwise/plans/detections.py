@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from boxwise.functions.expressions import base_name, fixed2, stem
 from boxwise.operators.matching import detection_groups, suppressed
-from boxwise.session import bounded_broadcast
 from boxwise.sources.images import image_size
 from boxwise.sources.manifests import dataset_classes
 
@@ -46,9 +45,10 @@ def suppress_overlaps(predictions: DataFrame, iou: float = 0.7, conf: float | No
 
 def image_sizes(image_files: DataFrame, paths: DataFrame) -> DataFrame:
     """Decoded width and height of the image files named in ``paths`` (column image_path)."""
-    wanted = image_files.select(F.col("path").alias("image_path"), "content").join(paths, "image_path", "left_semi")
-    sized = wanted.select("image_path", image_size(F.col("content")).alias("s"))
-    return sized.select("image_path", F.col("s.width").alias("W"), F.col("s.height").alias("H"))
+    # The size is read where the content is scanned, so that no image travels to the join.
+    sized = image_files.select(F.col("path").alias("image_path"), image_size(F.col("content")).alias("s"))
+    sized = sized.select("image_path", F.col("s.width").alias("W"), F.col("s.height").alias("H"))
+    return sized.join(paths, "image_path", "left_semi")
 
 
 def finalize_detections(
@@ -57,13 +57,13 @@ def finalize_detections(
     """Finished boxes per image: truncated corners, normalised centre and size, class name."""
     boxes = suppress_overlaps(predictions, iou=iou, conf=conf).filter("kept")
     sizes = image_sizes(image_files, predictions.select("image_path").distinct())
-    names = bounded_broadcast(dataset_classes(manifests).select("dataset", "class_id", "class_name"))
+    names = dataset_classes(manifests).select("dataset", "class_id", "class_name")
     out = (
         boxes.withColumn("dataset", F.regexp_extract("image_path", r"^([^/]+)/", 1))
         .join(sizes, "image_path", "left")
         .join(names, ["dataset", "class_id"], "left")
     )
-    x1, y1, x2, y2 = (F.col(c).cast("int") for c in ("x1", "y1", "x2", "y2"))
+    x1, y1, x2, y2 = (F.col(c).try_cast("int") for c in ("x1", "y1", "x2", "y2"))
     w, h = F.col("W"), F.col("H")
     return out.select(
         "run_id",
@@ -88,7 +88,7 @@ def box_label_files(predictions: DataFrame, finished: DataFrame) -> DataFrame:
     """Label text of every scored image: 'class xc yc w h' per finished box, empty when none."""
     scored = predictions.select("run_id", "checkpoint", "image_path").distinct()
     line = F.concat_ws(
-        " ", *[F.col(c).cast("string") for c in ("class_id", "xc", "yc", "w", "h")]
+        " ", *[F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in ("class_id", "xc", "yc", "w", "h")]
     )
     lines = finished.groupBy("run_id", "checkpoint", "image_path").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("det_idx", line.alias("line")))), lambda s: s["line"]).alias(
@@ -105,6 +105,16 @@ def box_label_files(predictions: DataFrame, finished: DataFrame) -> DataFrame:
     )
 
 
+def pair_actual_predicted(images: DataFrame, objects: DataFrame, finished: DataFrame) -> DataFrame:
+    """For each of ``images``, its true objects and the finished boxes of one run and checkpoint, as two arrays."""
+    box = F.struct("det_idx", "class_id", "confidence", "x1", "y1", "x2", "y2")
+    boxes = finished.groupBy("image_path").agg(F.array_sort(F.collect_list(box)).alias("predicted"))
+    actual = objects.select("image_path", F.col("objects").alias("actual"))
+    none = F.array().cast("array<struct<det_idx:int,class_id:int,confidence:double,x1:int,y1:int,x2:int,y2:int>>")
+    paired = images.select("image_path", "split").join(actual, "image_path").join(boxes, "image_path", "left")
+    return paired.select("image_path", "split", "actual", F.coalesce("predicted", none).alias("predicted"))
+
+
 def detection_captions(finished: DataFrame) -> DataFrame:
     """Drawing caption and log line per finished box."""
     name = F.coalesce(F.col("class_name"), F.col("class_id").cast("string"))
@@ -116,14 +126,6 @@ def detection_captions(finished: DataFrame) -> DataFrame:
     )
 
 
-def distinct_predictions(predictions: DataFrame) -> DataFrame:
-    """One row per pred_id; copies are identical, first_seen is the earliest delivery."""
-    cols = [c for c in predictions.columns if c not in ("pred_id", "scored_at")]
-    return predictions.groupBy("pred_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.min("scored_at").alias("first_seen")
-    )
-
-
 def segment_outlines(predictions: DataFrame) -> DataFrame:
     """Predicted polygons as integer vertices with count, bounding box and shoelace area."""
     polys = predictions.filter(F.col("polygon").isNotNull()).select(
@@ -134,7 +136,7 @@ def segment_outlines(predictions: DataFrame) -> DataFrame:
     )
     pts = F.expr(
         "transform(sequence(0, size(polygon) div 2 - 1), k -> named_struct("
-        "'x', cast(polygon[2 * k] AS INT), 'y', cast(polygon[2 * k + 1] AS INT)))"
+        "'x', try_cast(polygon[2 * k] AS INT), 'y', try_cast(polygon[2 * k + 1] AS INT)))"
     )
     with_pts = polys.withColumn("points", F.when(F.size("polygon") >= 2, pts).otherwise(F.array().cast("array<struct<x:int,y:int>>")))
     xs = F.transform("points", lambda p: p["x"])
@@ -173,7 +175,7 @@ def late_predictions(predictions: DataFrame, late_after_hours: float = 24.0) ->
     starts = rows.groupBy("run_id", "checkpoint").agg(F.min("scored_at").alias("started"))
     delay = (F.col("scored_at").cast("double") - F.col("started").cast("double")) / 3600.0
     return (
-        rows.join(bounded_broadcast(starts), ["run_id", "checkpoint"])
+        rows.join(starts, ["run_id", "checkpoint"])
         .withColumn("delay", delay)
         .groupBy("run_id", "checkpoint")
         .agg(

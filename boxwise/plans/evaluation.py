@@ -42,7 +42,6 @@ from boxwise.operators.matching import (
     true_positives,
 )
 from boxwise.plans.datasets import objects_per_image
-from boxwise.session import bounded_broadcast
 from boxwise.sources.manifests import dataset_classes
 
 METRICS = ["precision", "recall", "map50", "map50_95"]
@@ -129,7 +128,7 @@ class Evaluation:
     @cached_property
     def run_images(self) -> DataFrame:
         """Every image of each run's set with its object count."""
-        sets = bounded_broadcast(self.run_sets)
+        sets = self.run_sets
         return sets.join(self.truth.select("image_path", "dataset", "split", "n_objects"), ["dataset", "split"]).select(
             "run_id", "image_path", "n_objects"
         )
@@ -138,7 +137,7 @@ class Evaluation:
     def classes(self) -> DataFrame:
         """Manifest classes of each run's dataset: run_id, class_id, class_name."""
         runs = self.run_sets.select("run_id", "dataset").distinct()
-        names = bounded_broadcast(dataset_classes(self.manifests).select("dataset", "class_id", "class_name"))
+        names = dataset_classes(self.manifests).select("dataset", "class_id", "class_name")
         return runs.join(names, "dataset").select("run_id", "class_id", "class_name")
 
     @cached_property
@@ -372,7 +371,7 @@ class Evaluation:
         per_image = self.cut_matches().groupBy(*RUN_KEYS, "image_path").agg(
             F.sum(F.col("tp50").cast("long")).alias("tp"), F.sum((~F.col("tp50")).cast("long")).alias("fp")
         )
-        images = self.scored.join(bounded_broadcast(self.run_sets.select("run_id").distinct()), "run_id").join(
+        images = self.scored.join(self.run_sets.select("run_id").distinct(), "run_id").join(
             self.run_images, "run_id"
         )
         out = images.join(per_image, [*RUN_KEYS, "image_path"], "left")
@@ -474,65 +473,3 @@ class Evaluation:
             F.col("ratio").isNull(), F.concat(F.col("n").cast("string"), F.lit(" (n/a)"))
         ).otherwise(F.concat(F.col("n").cast("string"), F.lit(" ("), fixed2(F.col("ratio") * 100), F.lit("%)")))
         return out.withColumn("label", label)
-
-
-def block_average_precision(ev: Evaluation, resolution: int = 10_000, exact_below: int = 20_000) -> DataFrame:
-    """map50 and map50_95 without a global sort of large curves.
-
-    A (run, checkpoint, class, threshold) curve with at most ``exact_below``
-    detections is ranked exactly in one window partition, which that bound
-    keeps small. A larger curve is summed per confidence block (a step of
-    1/``resolution``) with map-side combining and walked over blocks only,
-    every true positive of a block taking the precision at the block's end.
-    Ties inside a block are then the only source of error, and a block is
-    tiny next to the ranks of a curve that large.
-    """
-    g = [*CLASS_KEYS, "threshold"]
-    rows = ev.match_rows().select(*g, "confidence", "image_path", "det_idx", F.col("tp").cast("long").alias("tp"))
-    sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("curve_n"))
-    sized = rows.join(sizes, g)
-
-    small = sized.filter(F.col("curve_n") <= exact_below)
-    order = Window.partitionBy(*g).orderBy(F.col("confidence").desc(), "image_path", "det_idx")
-    ranked = (
-        small.withColumn("rank", F.row_number().over(order))
-        .withColumn("cum_tp", F.sum("tp").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("p", F.col("cum_tp") / F.col("rank"))
-        .withColumn("env", F.max("p").over(order.rowsBetween(0, Window.unboundedFollowing)))
-        .filter("tp = 1")
-        .select(*g, "env", "cum_tp", F.lit(1).cast("long").alias("n_tp"))
-    )
-
-    large = sized.filter(F.col("curve_n") > exact_below).withColumn(
-        "block", F.least(F.floor(F.col("confidence") * resolution), F.lit(resolution)).cast("int")
-    )
-    blocks = large.groupBy(*g, "block").agg(F.count(F.lit(1)).alias("n"), F.sum("tp").alias("n_tp"))
-    upto = Window.partitionBy(*g).orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    later = Window.partitionBy(*g).orderBy(F.col("block").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    walked = (
-        blocks.withColumn("cum_n", F.sum("n").over(upto))
-        .withColumn("cum_tp", F.sum("n_tp").over(upto))
-        .withColumn("p", F.col("cum_tp") / F.col("cum_n"))
-        .withColumn("env", F.max("p").over(later))
-        .filter("n_tp > 0")
-        .select(*g, "env", "cum_tp", "n_tp")
-    )
-
-    steps = ranked.unionByName(walked).join(ev.support, ["run_id", "class_id"])
-    pts = (
-        F.expr("(100 * cum_tp) div support")
-        - F.expr("(100 * (cum_tp - n_tp)) div support")
-        + F.when(F.col("cum_tp") == F.col("n_tp"), 1).otherwise(0)
-    )
-    per_t = steps.groupBy(*g).agg((F.sum(F.col("env") * pts) / F.lit(101.0)).alias("ap"))
-    ap = per_t.groupBy(*CLASS_KEYS).agg(
-        F.coalesce(F.max(F.when(F.col("threshold") == THRESHOLDS[0], F.col("ap"))), F.lit(0.0)).alias("map50"),
-        (F.sum("ap") / F.lit(float(len(THRESHOLDS)))).alias("map50_95"),
-    )
-    keys = ev.keyed_counts.select(*CLASS_KEYS, "support")
-    return keys.join(ap, CLASS_KEYS, "left").select(
-        *CLASS_KEYS,
-        "support",
-        F.coalesce(F.col("map50"), F.lit(0.0)).alias("map50"),
-        F.coalesce(F.col("map50_95"), F.lit(0.0)).alias("map50_95"),
-    )

@@ -42,9 +42,9 @@ def predictions_table(spark: SparkSession, root: str, buckets: int = 64) -> Vers
     return VersionedTable(spark, root, ["pred_id"], CLEAN_SCHEMA, reduce_deliveries, buckets=buckets)
 
 
-def merge_deliveries(table: VersionedTable, predictions: DataFrame, version: int) -> None:
-    """Upsert one delivery batch; repeating it with the same version changes nothing."""
-    table.upsert(as_deliveries(predictions), version)
+def merge_deliveries(table: VersionedTable, predictions: DataFrame) -> None:
+    """Upsert one delivery batch; repeating it changes nothing."""
+    table.upsert(as_deliveries(predictions))
 
 
 # The merged table stated in SQL: one row per pred_id, earliest delivery time.

@@ -34,17 +34,24 @@ def _report_files(report_files: DataFrame) -> DataFrame:
     )
 
 
+def _fields(line: F.Column) -> F.Column:
+    """The fields of a CSV line: split at commas outside quotes, then unquoted."""
+    split = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    plain = lambda f: F.replace(F.regexp_replace(f, r'^\s*"(.*)"\s*$', "$1"), F.lit('""'), F.lit('"'))
+    return F.transform(split, plain)
+
+
 def stored_reports(report_files: DataFrame) -> DataFrame:
     """Every data cell of every stored report as (row label, column label, value)."""
     files = _report_files(report_files)
     lines = F.split(F.regexp_replace("content", r"(\r?\n)+$", ""), r"\r?\n")
     per_file = files.select("network", "layout", "kind", lines.alias("lines"))
-    header = F.transform(F.split(F.col("lines")[0], ","), lambda h: strip_ws(h))
+    header = F.transform(_fields(F.col("lines")[0]), lambda h: strip_ws(h))
     data = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
     rows = per_file.select(
         "network", "layout", "kind", header.alias("header"), F.posexplode(data).alias("row_idx", "line")
     ).filter(strip_ws(F.col("line")) != "")
-    fields = F.transform(F.split("line", ","), lambda v: strip_ws(v))
+    fields = F.transform(_fields(F.col("line")), lambda v: strip_ws(v))
     cells = rows.select(
         "network",
         "layout",
@@ -74,7 +81,7 @@ def stored_reports(report_files: DataFrame) -> DataFrame:
 def compare_runs(report_files: DataFrame) -> DataFrame:
     """Union of every complete network's class report with its parameters and FLOPs."""
     cells = stored_reports(report_files)
-    kinds = cells.select("network", "layout", "kind").distinct()
+    kinds = _report_files(report_files).select("network", "layout", "kind").distinct()  # a file without rows counts
     complete = (
         kinds.filter(F.col("kind").isin("classification_report", "classification_report2"))
         .groupBy("network", "layout")
@@ -140,56 +147,66 @@ def _file_text(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _csv(*fields: F.Column) -> F.Column:
+    """A CSV line; a field with a comma or quote is quoted."""
+    quoted = lambda f: F.when(f.rlike('[,"]'), F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(f)
+    return F.concat_ws(",", *(quoted(f) for f in fields))
+
+
+def _with_header(lines: DataFrame, header: str) -> DataFrame:
+    first = lines.select("run_id").distinct().select("run_id", F.lit(-1).alias("order"), F.lit(header).alias("line"))
+    return _file_text(lines.unionByName(first), ["run_id"])
+
+
+def _placed(texts: DataFrame, kind: str) -> DataFrame:
+    path = F.concat(F.lit("results/"), F.col("run_id"), F.lit(f"/logss/id_{kind}.csv"))
+    return texts.select("run_id", F.lit(kind).alias("kind"), path.alias("path"), "text")
+
+
+def class_report_files(class_report: DataFrame) -> DataFrame:
+    """Path and text of each run's class report."""
+    line = _csv(F.col("label"), *[_num(F.col(m)) for m in METRICS], _num(F.col("support")))
+    lines = class_report.select("run_id", F.col("row_idx").alias("order"), line.alias("line"))
+    return _placed(_with_header(lines, CLASS_REPORT_HEADER), "classification_report")
+
+
+def summary_files(summary: DataFrame) -> DataFrame:
+    """Path and text of each run's summary."""
+    lines = summary.select("run_id", F.col("row_idx").alias("order"), _csv(F.col("metric"), _num(F.col("value"))).alias("line"))
+    return _placed(_with_header(lines, "metric,value"), "classification_report2")
+
+
+def confusion_files(confusion: DataFrame, class_order: DataFrame) -> DataFrame:
+    """Path and text of each run's confusion matrix: true classes down, predicted ones across, background last."""
+    order = class_order.select("run_id", F.col("class_name").alias("name"), F.col("class_id").alias("pos"))
+    place = lambda axis: order.select("run_id", F.col("name").alias(f"{axis}_class"), F.col("pos").alias(f"{axis}_pos"))
+    cells = confusion.join(place("true"), ["run_id", "true_class"], "left").join(place("pred"), ["run_id", "pred_class"], "left")
+    last = F.lit(2**30)
+    rows = cells.groupBy("run_id", "true_class", F.coalesce("true_pos", last).alias("order")).agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("pred_pos", last).alias("pos"), "pred_class", "n"))).alias("cells")
+    )
+    joined = lambda field: F.array_join(F.transform("cells", field), ",")
+    lines = rows.select("run_id", "order", F.concat_ws(",", _csv(F.col("true_class")), joined(lambda c: c["n"].cast("string"))).alias("line"))
+    header = F.concat(F.lit(","), joined(lambda c: _csv(c["pred_class"])))
+    headers = rows.groupBy("run_id").agg(F.min_by(header, "order").alias("line")).select("run_id", F.lit(-1).alias("order"), "line")
+    return _placed(_file_text(lines.unionByName(headers), ["run_id"]), "confusion_matrix")
+
+
+def comparison_file(compared: DataFrame) -> DataFrame:
+    """Path and text of the comparison over all networks."""
+    names = ["network", "label", *METRICS, "support", "parameters", "flops"]
+    order = F.struct("network", "row_idx")
+    lines = compared.select(order.alias("order"), _csv(*(_num(F.col(n)) for n in names)).alias("line"))
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("order", "line"))), lambda s: s["line"]), "\n")
+    header = F.lit(",".join(names) + "\n")
+    return lines.agg(F.concat(header, text, F.lit("\n")).alias("text")).select(F.lit("comparison_report.csv").alias("path"), "text")
+
+
 def export_run_reports(class_report: DataFrame, summary: DataFrame, confusion: DataFrame, class_order: DataFrame) -> DataFrame:
     """Text of each run's report files in the stored layouts.
 
     ``class_order`` gives (run_id, class_name, class_id) for ordering the
     confusion matrix axes; background comes last.
     """
-    report_lines = class_report.select(
-        "run_id",
-        F.col("row_idx").alias("order"),
-        F.concat_ws(",", F.col("label"), *[_num(F.col(m)) for m in METRICS], _num(F.col("support"))).alias("line"),
-    )
-    report = _file_text(
-        report_lines.unionByName(
-            class_report.select("run_id").distinct().select("run_id", F.lit(-1).alias("order"), F.lit(CLASS_REPORT_HEADER).alias("line"))
-        ),
-        ["run_id"],
-    ).withColumn("kind", F.lit("classification_report"))
-    summary_lines = summary.select(
-        "run_id", F.col("row_idx").alias("order"), F.concat_ws(",", F.col("metric"), _num(F.col("value"))).alias("line")
-    ).unionByName(summary.select("run_id").distinct().select("run_id", F.lit(-1).alias("order"), F.lit("metric,value").alias("line")))
-    summ = _file_text(summary_lines, ["run_id"]).withColumn("kind", F.lit("classification_report2"))
-
-    order = class_order.select("run_id", F.col("class_name").alias("name"), F.col("class_id").alias("pos"))
-    cells = (
-        confusion.join(order.withColumnRenamed("name", "true_class").withColumnRenamed("pos", "tpos"), ["run_id", "true_class"], "left")
-        .join(order.withColumnRenamed("name", "pred_class").withColumnRenamed("pos", "ppos"), ["run_id", "pred_class"], "left")
-        .withColumn("tpos", F.coalesce("tpos", F.lit(2**30)))
-        .withColumn("ppos", F.coalesce("ppos", F.lit(2**30)))
-    )
-    rows = cells.groupBy("run_id", "true_class", "tpos").agg(
-        F.array_sort(F.collect_list(F.struct("ppos", "pred_class", "n"))).alias("cols")
-    )
-    header_w = Window.partitionBy("run_id").orderBy("tpos")
-    matrix_lines = rows.select(
-        "run_id",
-        F.col("tpos").alias("order"),
-        F.concat_ws(",", F.col("true_class"), F.array_join(F.transform("cols", lambda c: c["n"].cast("string")), ",")).alias("line"),
-        F.concat_ws(",", F.lit(""), F.array_join(F.transform("cols", lambda c: c["pred_class"]), ",")).alias("header"),
-        F.row_number().over(header_w).alias("r"),
-    )
-    matrix = _file_text(
-        matrix_lines.select("run_id", "order", "line").unionByName(
-            matrix_lines.filter("r = 1").select("run_id", F.lit(-1).cast("long").alias("order"), F.col("header").alias("line"))
-        ),
-        ["run_id"],
-    ).withColumn("kind", F.lit("confusion_matrix"))
-    files = report.unionByName(summ).unionByName(matrix)
-    return files.select(
-        "run_id",
-        "kind",
-        F.concat(F.lit("results/"), F.col("run_id"), F.lit("/logss/id_"), F.col("kind"), F.lit(".csv")).alias("path"),
-        "text",
-    )
+    files = class_report_files(class_report).unionByName(summary_files(summary))
+    return files.unionByName(confusion_files(confusion, class_order))

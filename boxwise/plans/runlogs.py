@@ -151,7 +151,7 @@ def parse_validation_logs(log_files: DataFrame, checkpoint_files: DataFrame) ->
     t = strip_ws(F.col("line"))
     toks = _tokens(t)
     n = F.size(toks)
-    name = strip_ws(F.array_join(F.slice(toks, 1, n - 6), " "))
+    name = F.regexp_replace(t, r"(\s+\S+){6}$", "")  # blanks inside a name stay
     nums = F.slice(toks, -6, 6)
     order = Window.partitionBy("run_id", "block").orderBy("line_idx")
     parsed = rows.select(
@@ -191,9 +191,9 @@ def model_cost(log_files: DataFrame) -> DataFrame:
 
     return last.select(
         "run_id",
-        before("layers").cast("bigint").alias("layers"),
-        before("parameters").cast("bigint").alias("parameters"),
-        before("GFLOPs").cast("double").alias("gflops"),
+        before("layers").try_cast("bigint").alias("layers"),
+        before("parameters").try_cast("bigint").alias("parameters"),
+        before("GFLOPs").try_cast("double").alias("gflops"),
     )
 
 
@@ -224,7 +224,7 @@ def loss_history(loss_files: DataFrame, columns: list[str] | None = None) -> Dat
     cells = rows.select(
         "run_id",
         "line_no",
-        F.col("values")[F.array_position("header", "epoch") - 1].alias("epoch_text"),
+        F.get("values", (F.array_position("header", "epoch") - 1).cast("int")).alias("epoch_text"),
         F.posexplode(F.arrays_zip(F.col("header").alias("metric"), F.col("values").alias("value"))).alias("pos", "cell"),
     ).filter(F.col("cell.metric") != "epoch")
     if columns:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,9 @@ class VersionedTable:
     def commits(self) -> DataFrame:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/{COMMITS}")
-        except Exception:  # no commit yet: the log folder does not exist
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # else there is no commit yet
+                raise
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
         return log.groupBy("bucket").agg(F.max("version").alias("version"))
 
@@ -66,24 +69,29 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def upsert(self, batch: DataFrame, version: int) -> None:
-        """Merge ``batch`` into the table as ``version`` (a number that grows per batch).
+    def next_version(self) -> int:
+        """The number that the next upsert commits."""
+        return 1 + max((version for _, version in self._current()), default=0)
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge ``batch`` into the table.
 
         Only buckets that the batch touches are rewritten, into one new
-        version folder partitioned by bucket. Running the same upsert again
-        with the same version rewrites that folder with the same rows.
+        version folder partitioned by bucket. An upsert that stopped before its
+        commit is overwritten by the next one; repeating a committed one merges
+        the same rows again.
         """
-        current = dict(self._current())
+        current, version = dict(self._current()), self.next_version()
         batch = batch.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self._bucket())
         # The distinct bucket ids are at most ``buckets`` small integers.
         touched = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
-        if not touched or all(current.get(b, -1) >= version for b in touched):
-            return  # nothing to do, or this version is already committed
-        old_paths = [f"{self.root}/v={current[b]}/bucket={b}" for b in touched if b in current and current[b] < version]
+        if not touched:
+            return
+        old_paths = [f"{self.root}/v={current[b]}/bucket={b}" for b in touched if b in current]
         merged = batch.drop("bucket")
         if old_paths:
             merged = self.spark.read.schema(self.schema).parquet(*old_paths).unionByName(merged)
         out = self.reduce(merged).select(*[f.name for f in self.schema.fields]).withColumn("bucket", self._bucket())
-        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
         commits = self.spark.createDataFrame([(b, version) for b in touched], _COMMIT_SCHEMA)
         commits.coalesce(1).write.mode("append").json(f"{self.root}/{COMMITS}")

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from boxwise.functions.expressions import base_name, label_path_of, parent_dir, strip_ws
 from boxwise.functions.png import NotDecodable, decode_bgr, png_size
-from boxwise.session import bounded_broadcast
 from boxwise.sources.manifests import dataset_splits
 
 SIZE_TYPE = T.StructType(
@@ -78,8 +77,8 @@ def locate_images(image_files: DataFrame, splits: DataFrame) -> DataFrame:
     a folder that is not a split folder of the manifest gives a null split.
     """
     dataset = F.regexp_extract("path", r"^([^/]+)/", 1)
-    folders = bounded_broadcast(splits.select("dataset", F.col("images_dir").alias("folder"), "split"))
-    datasets = bounded_broadcast(splits.select("dataset").distinct())
+    folders = splits.select("dataset", F.col("images_dir").alias("folder"), "split")
+    datasets = splits.select("dataset").distinct()
     located = (
         image_files.filter(F.col("path").rlike(r"^[^/]+/.+/images/[^/]+$"))
         .withColumn("dataset", dataset)

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from boxwise.functions.expressions import strip_ws
 
 SPLIT_KEYS = ("train", "val", "test")
+# How YAML writes a missing value.
+ABSENT = ("", "~", "null")
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -31,18 +33,18 @@ def _parse_yaml(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, text in zip(pdf["manifest_path"], pdf["yaml_text"]):
             splits, names, error = {}, {}, None
             try:
-                doc = yaml.safe_load(text) or {}
+                doc = yaml.load(text, Loader=yaml.BaseLoader) or {}  # all values as written
                 if not isinstance(doc, dict):
                     raise ValueError("manifest is not a mapping")
                 for key in SPLIT_KEYS:
-                    if doc.get(key) is not None:
+                    if doc.get(key, "") not in ABSENT:
                         splits[key] = str(doc[key])
                 raw = doc.get("names") or {}
                 if isinstance(raw, list):
                     raw = dict(enumerate(raw))
                 for key, value in raw.items():
                     try:
-                        names[int(key)] = None if value is None else str(value)
+                        names[int(key)] = None if value in ABSENT else str(value)
                     except (TypeError, ValueError):
                         continue
             except Exception as exc:  # a broken manifest is reported, not fatal
@@ -69,9 +71,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
 def dataset_splits(manifests: DataFrame) -> DataFrame:
     """Split folders resolved relative to the manifest; an absent split gives no row."""
     parsed = parse_manifests(manifests)
-    rel = strip_ws(F.col("rel"))
-    rel = F.regexp_replace(F.regexp_replace(rel, r"^(\./)+", ""), r"/+$", "")
-    images_dir = F.concat(F.col("dataset"), F.lit("/"), rel)
+    images_dir = F.concat(F.col("dataset"), F.lit("/"), strip_ws(F.col("rel")))
     return (
         parsed.select("dataset", F.explode("splits").alias("split", "rel"))
         .withColumn("images_dir", images_dir)
@@ -81,16 +81,12 @@ def dataset_splits(manifests: DataFrame) -> DataFrame:
 
 
 def class_color(class_id: F.Column) -> F.Column:
-    """A fixed drawing colour per class id.
+    """A fixed drawing colour per class id, different for ids up to 2^24.
 
-    Each channel is an affine map of the id modulo 256 with an odd factor, so
-    the red channel alone already differs for any two ids below 256.
+    The id times an odd number, modulo 2^24, gives the three channels.
     """
-    return F.array(
-        ((class_id * 67 + 50) % 256).cast("int"),
-        ((class_id * 131 + 100) % 256).cast("int"),
-        ((class_id * 197 + 150) % 256).cast("int"),
-    )
+    mixed = F.pmod(class_id.cast("bigint") * 10_368_889 + 3_302_550, F.lit(1 << 24))
+    return F.array(*(F.shiftright(mixed, shift).bitwiseAND(255).cast("int") for shift in (16, 8, 0)))
 
 
 def dataset_classes(manifests: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ of the image it belongs to, and only that image. Each micro-batch therefore
    reading their rows back from the clean table, and
 3. replaces those groups' per-class counts in the group-count table.
 
-Both tables are versioned by batch id with a commit log, so a replayed batch
-rewrites the same version. The current result sums the group counts per run,
+Both tables number their versions themselves, so a replayed batch, or one of a
+stream that starts over, is merged again and gives the same rows. The current result sums the group counts per run,
 checkpoint and class and adds the support of each run's image set.
 """
 
@@ -66,8 +66,7 @@ class IncrementalEvaluation:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw predictions into the state."""
-        version = batch_id + 1
-        merge_deliveries(self.clean, batch, version)
+        merge_deliveries(self.clean, batch)
         touched = batch.select("image_path", "run_id", "checkpoint").distinct()
         rows = self.clean.read().join(touched, ["image_path", "run_id", "checkpoint"], "left_semi")
         rows = rows.withColumnRenamed("first_seen", "scored_at")
@@ -81,8 +80,8 @@ class IncrementalEvaluation:
         zeros = previous.join(per_group, GROUP_KEYS, "left_anti").select(
             *GROUP_KEYS, F.lit(0).cast("long").alias("predictions"), F.lit(0).cast("long").alias("tp")
         )
-        update = per_group.unionByName(zeros).withColumn("version", F.lit(version).cast("long"))
-        self.counts.upsert(update, version)
+        version = F.lit(self.counts.next_version()).cast("long")
+        self.counts.upsert(per_group.unionByName(zeros).withColumn("version", version))
 
     def result(self) -> DataFrame:
         """Support, predictions and tp per run, checkpoint and class over every row seen so far."""
@@ -110,13 +109,12 @@ class IncrementalEvaluation:
 
 
 def start_incremental_evaluation(
-    state: IncrementalEvaluation, source: str, checkpoint: str, pattern: str = "*.parquet", available_now: bool = True,
+    state: IncrementalEvaluation, source: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Stream the prediction files in folder ``source`` into ``state``; returns the StreamingQuery."""
+    """Stream the prediction files that the path pattern ``source`` names into ``state``; returns the StreamingQuery."""
     spark = state.spark
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(source).writeStream.foreachBatch(state.apply).option("checkpointLocation", checkpoint)

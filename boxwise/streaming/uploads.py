@@ -10,6 +10,7 @@ after a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +37,15 @@ def upload_rows(files: DataFrame) -> DataFrame:
 
 
 def start_upload_intake(
-    spark: SparkSession, source: str, out: str, checkpoint: str, pattern: str = "*.parquet", available_now: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True
 ):
-    """Start the intake stream over the Parquet files in folder ``source`` matching ``pattern``.
+    """Start the intake stream over the Parquet files that the path pattern ``source`` names.
 
     Accepted uploads go to ``out/accepted``, rejected ones to
     ``out/quarantine``; both are Parquet folders with one sub-folder per
     micro-batch. Returns the StreamingQuery.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(source)
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = upload_rows(batch).persist()
@@ -64,8 +64,9 @@ def intake_result(spark: SparkSession, out: str) -> DataFrame:
     for kind in ("accepted", "quarantine"):
         try:
             parts.append(spark.read.parquet(f"{out}/{kind}").drop("batch"))
-        except Exception:  # nothing written under this kind yet
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # else nothing is written under this kind yet
+                raise
     if not parts:
         return spark.createDataFrame([], "path string, ext string, accepted boolean, width int, height int, length bigint, arrived_at timestamp")
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

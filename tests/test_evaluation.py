@@ -51,21 +51,6 @@ def test_evaluate_checkpoints_matches_brute_force(spark, data_dir, folder):
                 assert got[key][field] == value, (key, field)
 
 
-def test_approximate_ap_within_tolerance(spark, tiny):
-    ev = jobs._evaluation(spark, tiny)
-    exact = {(r["run_id"], r["checkpoint"], r["class_id"]): r for r in ev.evaluate().collect()}
-    from boxwise.plans.evaluation import block_average_precision
-
-    for exact_below in (20_000, 0):
-        approx = {(r["run_id"], r["checkpoint"], r["class_id"]): r for r in block_average_precision(ev, exact_below=exact_below).collect()}
-        assert set(approx) == set(exact)
-        for k, r in exact.items():
-            assert approx[k]["support"] == r["support"]
-            if exact_below:
-                assert approx[k]["map50"] == pytest.approx(r["map50"], abs=1e-12)
-                assert approx[k]["map50_95"] == pytest.approx(r["map50_95"], abs=1e-12)
-
-
 def test_suppression_chain_keeps_both_ends(spark):
     # A overlaps B, B overlaps C, A and C are apart: B goes, C stays.
     rows = [
