@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwise.llm.blocks import byte_blocks, documents
+from boxwise.llm.blocks import byte_blocks, documents, free_name
 
 SPACE = "▁"
 #: Letters, or other signs, with the spaces before them. No piece reaches over such a border.
@@ -140,49 +140,63 @@ def vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(model_file)
 
 
-def encoded(model_file: str) -> Callable[[Column], Column]:
-    """A column function: piece ids of a text; none for a null or empty text.
+def encode_texts(known: Vocabulary, texts: pa.Array) -> pa.Array:
+    """Lists of piece ids; an empty list for a null or empty text."""
+    ids = [np.zeros(0, np.int32)]
+    for start, end, _, _ in byte_blocks(texts):
+        ids += known.encode(texts.slice(start, end - start).fill_null("").to_pylist())
+    return pa.ListArray.from_arrays(np.cumsum([len(x) for x in ids], dtype=np.int32), np.concatenate(ids))
 
-    The ids are those that the sentencepiece library gives, without begin and
-    end marks. Every executor must have the model file.
-    """
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = vocabulary(model_file)
-        for batch in batches:
-            ids = [np.zeros(0, np.int32)]
-            for start, end, _, _ in byte_blocks(batch):
-                ids += known.encode(batch.slice(start, end - start).fill_null("").to_pylist())
-            yield pa.ListArray.from_arrays(np.cumsum([len(x) for x in ids], dtype=np.int32), np.concatenate(ids))
-
-    return encode
+def decode_ids(known: Vocabulary, ids: pa.Array) -> pa.Array:
+    """The text of each list of piece ids; an empty text for null or an empty list."""
+    lists = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else np.zeros(0, np.int32) for x in ids)
+    return pa.array(map(known.decode, lists), pa.string())
 
 
 def decoded(model_file: str) -> Callable[[Column], Column]:
-    """A column function: the text of piece ids; empty for null or no ids.
+    """A column function: the text of piece ids.
 
-    Bytes that are no UTF-8 become U+FFFD. A text that holds U+2581 itself comes
-    back with spaces there; every other text comes back as it was.
+    Bytes that are no UTF-8 become U+FFFD.
     """
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = vocabulary(model_file)
         for batch in batches:
-            yield pa.array([known.decode(np.asarray(() if x is None else x, np.int64)) for x in map(_values, batch)], pa.string())
+            yield decode_ids(vocabulary(model_file), batch)
 
     return decode
 
 
-def _values(ids: pa.ListScalar) -> np.ndarray | None:
-    return ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else None
+def encoded(model_file: str) -> Callable[[Column], Column]:
+    """A column function: struct of a text's ``piece_ids`` and the text ``decoded`` from them.
+
+    The ids are those that the sentencepiece library gives, without begin and
+    end marks. Both come from one pass, so an executor core holds one vocabulary.
+    A text that holds U+2581 itself comes back with spaces there; every other
+    text comes back as it was, null as an empty one. Every executor must have
+    the model file.
+    """
+
+    @F.arrow_udf("struct<piece_ids:array<int>,decoded:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = encode_texts(vocabulary(model_file), batch)
+            yield pa.StructArray.from_arrays([ids, decode_ids(vocabulary(model_file), ids)], ["piece_ids", "decoded"])
+
+    return encode
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """The documents with their ``piece_ids``, ``n_pieces`` and the text ``decoded`` from the ids again."""
-    ids = docs.withColumn("piece_ids", encoded(model_file)("text"))
-    return ids.withColumn("n_pieces", F.size("piece_ids")).withColumn("decoded", decoded(model_file)("piece_ids"))
+    """The documents with ``piece_ids``, ``n_pieces`` and ``decoded``, the text that the ids give again.
+
+    Columns of these names are replaced.
+    """
+    docs = docs.drop("piece_ids", "n_pieces", "decoded")
+    pieces = free_name(docs, "pieces")
+    found = docs.withColumn(pieces, encoded(model_file)("text"))
+    ids = F.col(pieces)["piece_ids"]
+    return found.select(*docs.columns, ids.alias("piece_ids"), F.size(ids).alias("n_pieces"), F.col(pieces)["decoded"].alias("decoded"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
