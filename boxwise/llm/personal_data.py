@@ -16,10 +16,31 @@ from pyspark.sql import functions as F
 from boxwise.llm.blocks import documents, free_name
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
-#: Characters before a span in which context words count, and what one adds to the score.
+#: Characters before and after a span in which context words count, and what one adds to the score.
 CONTEXT_CHARS, CONTEXT_BONUS = 40, 0.3
 #: Spans below this score are dropped.
 LEAST_SCORE = 0.5
+#: Countries by the length of their bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -45,6 +66,13 @@ def _mod97(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(place, F.lit(0), step) == 1)
 
 
+def _account_pattern() -> str:
+    """Bank account numbers end where their country's length says; those of other countries go as far as they can."""
+    known = [rf"(?:{codes})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items()]
+    other = rf"(?!{'|'.join(ACCOUNT_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?+[A-Z0-9]){{11,30}}+"
+    return rf"\b(?:{'|'.join([*known, other])})\b"
+
+
 def _octets(match: Column) -> Column:
     octet = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
     return match.rlike(rf"^{octet}(?:\.{octet}){{3}}$")
@@ -82,7 +110,7 @@ KINDS = (
         0.6,
         "+",
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+\b", _mod97, "iban|account|bank|konto|compte|cuenta", 0.7),
+    Kind("iban", _account_pattern(), _mod97, "iban|account|bank|konto|compte|cuenta", 0.7),
     Kind(
         "national_id",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -96,24 +124,37 @@ KINDS = (
 BASE_KINDS = KINDS[:4]
 
 
+def _surroundings(pairs: Column, place: Column) -> Column:
+    """The characters around a match in which context words count; other matches between them take one each."""
+    texts = lambda start, n, cut: F.array_join(F.transform(F.slice(pairs, start, n), lambda p: cut(p["before"])), " ")
+    left, right = (lambda text, cut=cut: cut(text, F.lit(CONTEXT_CHARS)) for cut in (F.left, F.right))
+    first = F.greatest(place - CONTEXT_CHARS + 1, F.lit(1))
+    before, after = right(texts(first, place - first + 1, right)), left(texts(place + 1, F.lit(CONTEXT_CHARS), left))
+    return F.lower(F.concat(before, F.lit(" "), after))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of a kind, leftmost first. A match starts where the texts between the matches so far end."""
     between = F.split(text, kind.pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.arrays_zip(between.alias("before"), matches.alias("match"))
-    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["match"])
-        near = F.lower(F.right(pair["before"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
-        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        accepted = pair["match"].isNotNull() & kind.confirmed(pair["match"]) & (score >= LEAST_SCORE)
-        found = F.when(accepted, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(F.coalesce(end, start).alias("at"), found.alias("found"))
-
-    found = F.aggregate(pairs, none, step, lambda state: state["found"])
+    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(1).alias("place"), F.array().cast(SPANS).alias("found"))
+
+    def fold(pairs: Column) -> Column:
+        def step(state: Column, pair: Column) -> Column:
+            start = state["at"] + F.length(pair["before"])
+            end = start + F.length(pair["match"])
+            near = _surroundings(pairs, state["place"]).rlike(rf"\b(?:{kind.context})")
+            score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+            span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+            confirmed = pair["match"].isNotNull() & kind.confirmed(pair["match"])
+            likely = F.filter(F.array(span), lambda s: s["score"] >= LEAST_SCORE)
+            found = F.when(confirmed, F.concat(state["found"], likely)).otherwise(state["found"])
+            return F.struct(F.coalesce(end, start).alias("at"), (state["place"] + 1).alias("place"), found.alias("found"))
+
+        return F.aggregate(pairs, none, step, lambda state: state["found"])
+
+    # An array of one, so that the pairs are made once and not for every match.
+    found = F.transform(F.array(F.arrays_zip(between.alias("before"), matches.alias("match"))), fold)[0]
     sign = F.lit(True) if kind.sign is None else F.contains(text, F.lit(kind.sign))
     return F.when(sign, found).otherwise(F.array().cast(SPANS))
 

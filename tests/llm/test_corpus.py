@@ -87,6 +87,21 @@ def test_redaction_needs_check_or_context(spark):
     assert got == {0: "[IBAN] and GB83 WEST 1234 5698 7654 32", 1: "ssn [NATIONAL_ID]", 2: texts[2], 3: "mail [EMAIL], 😀"}
 
 
+def test_redaction_whatever_stands_around(spark):
+    # Account and identity numbers are made up for the test or stand in public examples.
+    account, other = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    expected = {
+        f"{account} BIC WESTGB22": "[IBAN] BIC WESTGB22",
+        f"{account} The account": "[IBAN] The account",
+        f"{other} 2024 {account} 7": "[IBAN] 2024 [IBAN] 7",
+        "ssn " + ", ".join(["123-45-6789"] * 6): "ssn " + ", ".join(["[NATIONAL_ID]"] * 6),
+        "123-45-6789 (SSN)": "[NATIONAL_ID] (SSN)",
+        "ssn " + "x" * 40 + " 123-45-6789": "ssn " + "x" * 40 + " 123-45-6789",
+    }
+    got = {r.doc_id: r.text for r in personal_data.redact(_docs(spark, list(expected))).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
