@@ -3,12 +3,14 @@
 A seed is the hash of a few words at fixed places of a short window; the words
 between them may differ. Seeds that a document and a benchmark item share give
 an alignment of the two, and the words of the whole item are then compared along
-it, so an item is found although some of its words were exchanged.
+it, so an item is found although some of its words were exchanged. Where words
+were inserted or left out, the alignment moves by a few words; such neighbours
+are judged together. A long part of an item counts as well as the whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwise.llm.blocks import documents, stored
@@ -17,6 +19,10 @@ from boxwise.llm.blocks import documents, stored
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5))
 #: Seeds that are broadcast at a time: one 8-byte number each.
 SEEDS_AT_ONCE = 1_000_000
+#: Alignments at most this many words apart belong to one copy of an item.
+NEAR_SHIFTS = 8
+#: A part of an item with so many words is held by itself.
+PART_WORDS = 30
 
 
 def _words(text: str) -> Column:
@@ -38,8 +44,10 @@ def _seeds(rows: DataFrame) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``similarity``.
 
-    An item is held where at least ``percent`` of its words stand in the
-    document at the same distances. ``docs`` has ``doc_id`` and ``text``,
+    An item is held where at least ``percent`` of its words, or of the words in
+    a part of ``PART_WORDS``, stand in the document at the same distances, but
+    for a few words inserted or left out. ``similarity`` is the share of the
+    whole item's words. ``docs`` has ``doc_id`` and ``text``,
     ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     Case, punctuation and white space do not count. A document has one row for
     each item, with its best similarity. Rows without id or text, and items
@@ -64,13 +72,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
 
     aligned = hits.join(seeds.withColumnRenamed("at", "item_at"), "seed")
     aligned = aligned.select("doc_id", "item_id", "version", "size", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    pair = Window.partitionBy("doc_id", "item_id", "version").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(pair) > NEAR_SHIFTS, F.lit(False)).cast("int")
+    aligned = aligned.withColumn("apart", apart).withColumn("copy", F.sum("apart").over(pair)).drop("apart")
     aligned = stored(aligned, "alignments")
     near = documents_with(docs, aligned).select("doc_id", F.posexplode(_words("text")).alias("place", "word")).distinct()
     item_words = sized.select("item_id", "version", F.posexplode("words").alias("item_place", "word"))
     expected = aligned.join(item_words, ["item_id", "version"]).withColumn("place", F.col("shift") + F.col("item_place"))
-    equal = expected.join(near, ["doc_id", "place", "word"]).groupBy("doc_id", "item_id", "version", "shift", "size").count()
-    enough = equal.where(F.col("count") * 100 >= F.col("size") * percent)
-    return enough.groupBy("doc_id", "item_id").agg(F.max(F.col("count") / F.col("size")).alias("similarity"))
+    equal = expected.join(near, ["doc_id", "place", "word"]).groupBy("doc_id", "item_id", "version", "copy", "size")
+    equal = equal.agg(F.sort_array(F.collect_set("item_place")).alias("places"))
+    needed = max(1, -(-PART_WORDS * percent // 100))
+    later = F.slice("places", needed, F.size("places"))
+    part = F.exists(F.zip_with("places", later, lambda first, last: last - first < PART_WORDS), lambda close: close)
+    enough = equal.where((F.size("places") * 100 >= F.col("size") * percent) | F.coalesce(part, F.lit(False)))
+    return enough.groupBy("doc_id", "item_id").agg(F.max(F.size("places") / F.col("size")).alias("similarity"))
 
 
 def documents_with(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -189,6 +189,14 @@ def test_contamination_tolerates_exchanged_words(spark):
     assert got == {(0, 0, 1.0), (1, 0, 0.85)}
 
 
+def test_contamination_by_parts_and_shifted_words(spark):
+    long, short = _words(200, 200), _words(201, 24)
+    items = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short))], "item_id bigint, text string")
+    texts = [long[:150], short[:12] + ["inserted"] + short[12:], short[:11] + short[12:], long[50:70], short[:12] + _words(7, 50) + short[12:]]
+    got = {(r.doc_id, r.item_id) for r in contamination.contaminated(_docs(spark, map(" ".join, texts)), items).collect()}
+    assert got == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_token_counts_come_from_the_cache(spark):
     from tokenizers import Tokenizer
 
