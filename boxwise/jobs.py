@@ -2,10 +2,11 @@
 
 Every function takes ``(spark, tables)``, where ``tables`` is a folder holding
 one Parquet table per input (``predictions.parquet``, ``label_files.parquet``
-and so on), and returns a DataFrame. Results that others read as files or tables are also
-written, to new folders under the checkpoint root. The functions only wire
-inputs to the plans in :mod:`boxwise.plans`; call those directly to run on other
-sources.
+and so on), and returns a DataFrame. Results that others read as files, and
+tables and streams that go on from run to run, are kept in folders under the
+checkpoint root, one for each job and input folder, or in ``out`` if it is given.
+The functions only wire inputs to the plans in :mod:`boxwise.plans`; call those
+directly to run on other sources.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from boxwise.plans import merge, runs
 from boxwise.plans.evaluation import Evaluation
 from boxwise.sources import images as img
 from boxwise.sources import manifests as man
-from boxwise.session import scratch_path
+from boxwise.session import output_path, scratch_path
 from boxwise.sinks.files import label_file_rows, write_named_files
 from boxwise.sources.tables import read_table
 from boxwise.streaming import evaluation as stream_eval
@@ -75,12 +76,12 @@ def decode_pixels(spark: SparkSession, tables: str) -> DataFrame:
 def prepare_annotations(spark: SparkSession, tables: str) -> DataFrame:
     """One validated true object per label line, in pixels.
 
-    Writes the annotations, the rejected label lines and the images without
-    objects as tables under the checkpoint root, and returns the first.
+    Writes the annotations, the rejected label lines and the images with an
+    empty label file as tables under the checkpoint root, and returns the first.
     """
     inputs = _t(spark, tables, "manifests", "image_files", "label_files")
     _table(ds.quarantine_label_lines(*inputs), "quarantined-label-lines")
-    _table(ds.objects_per_image(*inputs).filter("n_objects = 0").select("image_path", "dataset", "split"), "background-images")
+    _table(ds.background_images(*inputs), "background-images")
     return _table(ds.prepare_annotations(*inputs), "annotations")
 
 
@@ -138,22 +139,22 @@ def suppress_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("run_id", "checkpoint", "image_path", "det_idx", "class_id", "confidence", "kept", "kept_by")
 
 
-def finalize_detections(spark: SparkSession, tables: str) -> DataFrame:
+def finalize_detections(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Finished boxes per image with class names and normalised label values.
 
     Writes them as a table, and one label text for each scored image.
     """
     p, i, m = _t(spark, tables, "predictions", "image_files", "manifests")
     finished = _table(det.finalize_detections(p, i, m), "finished-detections")
-    write_named_files(label_file_rows(det.box_label_files(p, finished)), scratch_path(spark, "labels"))
+    write_named_files(label_file_rows(det.box_label_files(p, finished)), out or output_path(spark, tables, "labels"))
     return finished
 
 
-def box_label_files(spark: SparkSession, tables: str) -> DataFrame:
+def box_label_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Label text of every scored image, also written as one named file each."""
     p, i, m = _t(spark, tables, "predictions", "image_files", "manifests")
     labels = _table(det.box_label_files(p, det.finalize_detections(p, i, m)), "label-texts")
-    write_named_files(label_file_rows(labels), scratch_path(spark, "labels"))
+    write_named_files(label_file_rows(labels), out or output_path(spark, tables, "labels"))
     return labels
 
 
@@ -187,29 +188,28 @@ def late_predictions(spark: SparkSession, tables: str) -> DataFrame:
     return det.late_predictions(*_t(spark, tables, "predictions"))
 
 
-def merge_predictions_table(spark: SparkSession, tables: str) -> DataFrame:
+def merge_predictions_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The clean predictions table after upserting every delivery by pred_id.
 
-    The table lives in a fresh folder under the session's checkpoint folder;
-    the whole prediction table is merged as one batch.
+    The whole prediction table is merged as one batch into what earlier runs have left.
     """
-    table = merge.predictions_table(spark, scratch_path(spark, "predictions-table"))
+    table = merge.predictions_table(spark, out or output_path(spark, tables, "predictions-table"))
     merge.merge_deliveries(table, *_t(spark, tables, "predictions"))
     return table.read()
 
 
-def ingest_upload_stream(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_upload_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Uploads taken in by the intake stream: one row per inbox file."""
-    root = scratch_path(spark, "upload-intake")
+    root = out or output_path(spark, tables, "upload-intake")
     query = uploads.start_upload_intake(spark, _stream_path(tables, "image_files"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return uploads.intake_result(spark, f"{root}/out")
 
 
-def incremental_evaluation_stream(spark: SparkSession, tables: str) -> DataFrame:
+def incremental_evaluation_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Counts kept current by the streaming evaluation over the prediction table."""
     m, i, lab = _t(spark, tables, "manifests", "image_files", "label_files")
-    root = scratch_path(spark, "incremental-evaluation")
+    root = out or output_path(spark, tables, "incremental-evaluation")
     state = stream_eval.IncrementalEvaluation(spark, f"{root}/state", m, i, lab)
     query = stream_eval.start_incremental_evaluation(state, _stream_path(tables, "predictions"), f"{root}/checkpoint")
     query.awaitTermination()
@@ -282,11 +282,11 @@ def prediction_class_report(spark: SparkSession, tables: str) -> DataFrame:
     return _evaluation(spark, tables, "last.pt").class_report("last.pt")
 
 
-def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """True against predicted class counts on best.pt, also written as one matrix file for each run."""
     ev = _evaluation(spark, tables, "best.pt")
     cells = _table(ev.confusion_matrix("best.pt"), "confusion-cells")
-    write_named_files(rep.confusion_files(cells, ev.classes), scratch_path(spark, "confusion-matrices"))
+    write_named_files(rep.confusion_files(cells, ev.classes), out or output_path(spark, tables, "confusion-matrices"))
     return cells
 
 
@@ -350,10 +350,10 @@ def epoch_metrics_wide(spark: SparkSession, tables: str) -> DataFrame:
     return logs.epoch_metrics_wide(training_history(spark, tables))
 
 
-def log_class_report(spark: SparkSession, tables: str) -> DataFrame:
+def log_class_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Class report of each run's final logged epoch, also written as one CSV for each run."""
     report = _table(_logged_report(spark, tables), "class-report")
-    write_named_files(rep.class_report_files(report), scratch_path(spark, "class-reports"))
+    write_named_files(rep.class_report_files(report), out or output_path(spark, tables, "class-reports"))
     return report
 
 
@@ -443,14 +443,14 @@ def stored_reports(spark: SparkSession, tables: str) -> DataFrame:
     return rep.stored_reports(*_t(spark, tables, "report_files"))
 
 
-def compare_runs(spark: SparkSession, tables: str) -> DataFrame:
+def compare_runs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Union of every complete stored report with network cost, also written as comparison_report.csv."""
     compared = rep.compare_runs(*_t(spark, tables, "report_files"))
-    write_named_files(rep.comparison_file(compared), scratch_path(spark, "comparison"))
+    write_named_files(rep.comparison_file(compared), out or output_path(spark, tables, "comparison"))
     return compared
 
 
-def export_run_reports(spark: SparkSession, tables: str) -> DataFrame:
+def export_run_reports(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each run's report files in the stored layouts, written under their names and returned as text."""
     ev = _evaluation(spark, tables, "best.pt")
     files = rep.export_run_reports(
@@ -460,5 +460,5 @@ def export_run_reports(spark: SparkSession, tables: str) -> DataFrame:
         ev.classes,
     )
     files = _table(files, "report-texts")
-    write_named_files(files, scratch_path(spark, "reports"))
+    write_named_files(files, out or output_path(spark, tables, "reports"))
     return files

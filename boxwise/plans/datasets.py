@@ -21,8 +21,8 @@ from boxwise.sources.manifests import class_maps, dataset_classes, dataset_split
 
 OBJECT_FIELDS = ["ann_idx", "class_id", "x1", "y1", "x2", "y2"]
 
-# Coordinates are shares of the image's size; no pixel place could be stored beyond this.
-LARGEST_COORDINATE = 65536
+# A pixel place is stored as an int; lines with a coordinate that gives none are rejected.
+_FITS = "try_cast(cast(t AS DOUBLE) * greatest(coalesce(width, 1), coalesce(height, 1)) AS INT) IS NOT NULL"
 
 # Parsed label lines: number, trimmed text, tokens and the first rule the line breaks.
 _PARSED_LINES = f"""
@@ -40,7 +40,7 @@ transform(
       WHEN NOT coalesce(array_contains(map_keys(class_names),
                                        try_cast(split(l.text, '\\\\s+')[0] AS INT)), false) THEN 'unknown_class'
       WHEN NOT forall(slice(split(l.text, '\\\\s+'), 2, greatest(size(split(l.text, '\\\\s+')) - 1, 0)),
-                      t -> t RLIKE '{NUMBER_RE}' AND abs(cast(t AS DOUBLE)) <= {LARGEST_COORDINATE}) THEN 'bad_number'
+                      t -> t RLIKE '{NUMBER_RE}' AND {_FITS}) THEN 'bad_number'
       WHEN size(split(l.text, '\\\\s+')) < 2 OR size(split(l.text, '\\\\s+')) % 2 = 0 THEN 'odd_count'
     END))
 """
@@ -124,6 +124,13 @@ def objects_per_image(manifests: DataFrame, image_files: DataFrame, label_files:
     )
 
 
+def background_images(manifests: DataFrame, image_files: DataFrame, label_files: DataFrame) -> DataFrame:
+    """Scanned images whose label file exists and is empty: they are known to show no object."""
+    catalog = image_catalog(manifests, image_files, label_files)
+    empty = catalog.filter("scanned AND decodable AND label_state = 'empty'")
+    return empty.select(F.col("path").alias("image_path"), "dataset", "split")
+
+
 def quarantine_label_lines(manifests: DataFrame, image_files: DataFrame, label_files: DataFrame) -> DataFrame:
     """Every non-blank label line of a kept image that preparation rejects, with the reason."""
     paired = paired_images(manifests, image_files, label_files)
@@ -131,6 +138,8 @@ def quarantine_label_lines(manifests: DataFrame, image_files: DataFrame, label_f
         F.first("label_text").alias("label_text"),
         F.first("class_names").alias("class_names"),
         F.max("decodable").alias("any_decodable"),
+        F.max("width").alias("width"),
+        F.max("height").alias("height"),
     )
     lines = per_file.withColumn("parsed_lines", F.expr(_PARSED_LINES)).select(
         "label_path", "any_decodable", F.explode("parsed_lines").alias("l")

@@ -56,7 +56,7 @@ def checkpoint_epoch(checkpoints: DataFrame) -> DataFrame:
     highest N for 'last.pt', null otherwise (best.pt)."""
     n = F.regexp_extract("checkpoint", r"^epoch([0-9]+)\.pt$", 1)
     named = checkpoints.select("run_id", "checkpoint").distinct().withColumn(
-        "n", F.when(n != "", n.cast("int"))
+        "n", F.when(n != "", n.try_cast("int"))
     )
     top = named.groupBy("run_id").agg(F.max("n").alias("top"))
     return named.join(top, "run_id").select(

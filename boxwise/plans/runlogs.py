@@ -162,8 +162,8 @@ def parse_validation_logs(log_files: DataFrame, checkpoint_files: DataFrame) ->
         nums.alias("_nums"),
     )
     values = [
-        F.col("_nums")[0].cast("double").cast("long").alias("images"),
-        F.col("_nums")[1].cast("double").cast("long").alias("support"),
+        F.col("_nums")[0].cast("double").try_cast("long").alias("images"),
+        F.col("_nums")[1].cast("double").try_cast("long").alias("support"),
         *[F.col("_nums")[i + 2].cast("double").alias(m) for i, m in enumerate(METRICS)],
     ]
     blocks = log_blocks(log_files, checkpoint_files).select("run_id", "block", "checkpoint", "epoch")

@@ -48,7 +48,7 @@ def dataset_of(data_path: Column) -> Column:
 
 def _int(text: Column) -> Column:
     """An integer field given as a JSON number or a digit string."""
-    return F.when(text.rlike(r"^\s*-?[0-9]+(\.0*)?\s*$"), F.regexp_extract(text, r"-?[0-9]+", 0).cast("int"))
+    return F.when(text.rlike(r"^\s*-?[0-9]+(\.0*)?\s*$"), F.regexp_extract(text, r"-?[0-9]+", 0).try_cast("int"))
 
 
 def _bool(text: Column) -> Column:
@@ -96,7 +96,7 @@ def checkpoint_catalog(checkpoint_files: DataFrame) -> DataFrame:
         F.col("length").alias("size_bytes"),
     )
     n = F.regexp_extract("file", r"^epoch([0-9]+)\.pt$", 1)
-    files = files.withColumn("n", F.when(n != "", n.cast("int")))
+    files = files.withColumn("n", F.when(n != "", n.try_cast("int")))
     top = files.groupBy("run_id").agg(F.max("n").alias("top"))
     epoch = (
         F.when(F.col("n").isNotNull(), F.col("n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_path(spark: SparkSession, tables: str, name: str) -> str:
+    """The folder under the checkpoint root where a job keeps what it makes of the tables in one folder.
+
+    It is the same for every run, so a later run replaces files, merges into
+    tables and resumes streams.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:12]}"

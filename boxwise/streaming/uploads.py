@@ -4,8 +4,9 @@ Files under 'inbox/uploads/' arrive as rows of the image-file table. Each
 micro-batch decodes the new files, routes decodable '.jpg'/'.png' files to the
 accepted table and everything else to the quarantine table. The stream's
 checkpoint records which input files were consumed, and each batch writes to
-folders named by its batch id in overwrite mode, so a batch that is replayed
-after a failure replaces its own output instead of adding to it.
+folders named by its stream and batch in overwrite mode, so a batch that is
+replayed after a failure replaces its own output instead of adding to it, and
+several streams can share one output folder.
 """
 
 from __future__ import annotations
@@ -36,21 +37,26 @@ def upload_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave to the stream with this checkpoint folder; it stays the same over restarts."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+
+
 def start_upload_intake(
     spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True
 ):
     """Start the intake stream over the Parquet files that the path pattern ``source`` names.
 
     Accepted uploads go to ``out/accepted``, rejected ones to
-    ``out/quarantine``; both are Parquet folders with one sub-folder per
-    micro-batch. Returns the StreamingQuery.
+    ``out/quarantine``; both are Parquet folders with one sub-folder per stream
+    and micro-batch. Returns the StreamingQuery.
     """
     stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = upload_rows(batch).persist()
-        rows.filter("accepted").write.mode("overwrite").parquet(f"{out}/accepted/batch={batch_id}")
-        rows.filter("NOT accepted").write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        rows, own = upload_rows(batch).persist(), f"stream={stream_id(spark, checkpoint)}/batch={batch_id}"
+        rows.filter("accepted").write.mode("overwrite").parquet(f"{out}/accepted/{own}")
+        rows.filter("NOT accepted").write.mode("overwrite").parquet(f"{out}/quarantine/{own}")
         rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -63,7 +69,7 @@ def intake_result(spark: SparkSession, out: str) -> DataFrame:
     parts = []
     for kind in ("accepted", "quarantine"):
         try:
-            parts.append(spark.read.parquet(f"{out}/{kind}").drop("batch"))
+            parts.append(spark.read.parquet(f"{out}/{kind}").drop("stream", "batch"))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":  # else nothing is written under this kind yet
                 raise
