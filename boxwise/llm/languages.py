@@ -19,8 +19,8 @@ from boxwise.llm.blocks import documents
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
-BLOCK_CHARS = 1 << 20
-COUNT_CELLS = 1 << 22
+BLOCK_CHARS = 1 << 18
+COUNT_CELLS = 1 << 20
 
 
 def _letter_vector(letter: str) -> np.ndarray:
