@@ -18,7 +18,7 @@ from boxwise.plans import datasets as ds
 from boxwise.plans import detections as det
 from boxwise.plans import reports as rep
 from boxwise.plans import runlogs as logs
-from boxwise.plans import merge, runs
+from boxwise.plans import comparisons, merge, runs
 from boxwise.plans.evaluation import Evaluation
 from boxwise.sources import images as img
 from boxwise.sources import manifests as man
@@ -308,6 +308,23 @@ def confused_class_pairs(spark: SparkSession, tables: str, k: int = 5) -> DataFr
     return top.select("run_id", "rank", "true_class", "pred_class", "n", "ratio")
 
 
+def ap_by_object_size(spark: SparkSession, tables: str) -> DataFrame:
+    """Average precision per run, checkpoint and object size."""
+    inputs = _t(spark, tables, "manifests", "image_files", "label_files")
+    images = ds.image_objects(*inputs).persist()
+    return comparisons.ap_by_object_size(Evaluation(*_t(spark, tables, "predictions"), *inputs, truth=images), images)
+
+
+def paired_run_test(spark: SparkSession, tables: str, checkpoint: str = "last.pt") -> DataFrame:
+    """Which true objects only one of two runs finds, and whether the difference is more than chance."""
+    return comparisons.paired_run_test(_evaluation(spark, tables, checkpoint))
+
+
+def evaluate_masks(spark: SparkSession, tables: str) -> DataFrame:
+    """The measures of evaluate_checkpoints for segmentation runs, judged by masks."""
+    return comparisons.MaskEvaluation(*_t(spark, tables, "predictions", "manifests", "image_files", "label_files")).evaluate()
+
+
 # ---- run reporting ------------------------------------------------------------------------------------
 
 

@@ -111,8 +111,8 @@ def prepare_annotations(manifests: DataFrame, image_files: DataFrame, label_file
     )
 
 
-def objects_per_image(manifests: DataFrame, image_files: DataFrame, label_files: DataFrame) -> DataFrame:
-    """Each kept image with its ordered objects; an empty array for background images."""
+def image_objects(manifests: DataFrame, image_files: DataFrame, label_files: DataFrame) -> DataFrame:
+    """Each kept image with its size, its ordered objects and, in the same order, their polygons."""
     imgs = prepared_images(manifests, image_files, label_files)
     objects = F.transform("objs", lambda o: F.struct(*[o[f].alias(f) for f in OBJECT_FIELDS]))
     return imgs.select(
@@ -121,9 +121,17 @@ def objects_per_image(manifests: DataFrame, image_files: DataFrame, label_files:
         "split",
         F.size("objs").alias("n_objects"),
         objects.alias("objects"),
+        F.transform("objs", lambda o: o["points"]).alias("polygons"),
+        "width",
+        "height",
     )
 
 
+def objects_per_image(manifests: DataFrame, image_files: DataFrame, label_files: DataFrame) -> DataFrame:
+    """Each kept image with its ordered objects; an empty array for background images."""
+    return image_objects(manifests, image_files, label_files).drop("polygons", "width", "height")
+
+
 def background_images(manifests: DataFrame, image_files: DataFrame, label_files: DataFrame) -> DataFrame:
     """Scanned images whose label file exists and is empty: they are known to show no object."""
     catalog = image_catalog(manifests, image_files, label_files)

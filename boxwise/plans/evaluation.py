@@ -171,24 +171,28 @@ class Evaluation:
         )
 
     @cached_property
-    def matches(self) -> DataFrame:
-        """One row per kept detection: picked object, IoU and a flag per threshold.
-
-        Persisted because every evaluation output reads it more than once.
-        """
+    def walked(self) -> DataFrame:
+        """One row per kept detection in walk order: picked object, IoU and the number of thresholds passed."""
         picked = self.groups.select(
             "image_path", "run_id", "checkpoint", picks(kept("boxes"), "objects").alias("picked")
         )
-        dets = picked.select(
+        return picked.select(
             "image_path", "run_id", "checkpoint", F.explode(passed_thresholds("picked")).alias("m")
         ).select("image_path", "run_id", "checkpoint", "m.*")
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        """One row per kept detection: picked object, IoU and a flag per threshold.
+
+        Persisted because every evaluation output reads it more than once.
+        """
         # Per object, the most thresholds any earlier detection (in walk order) passed.
         # The window is clustered by image, which the grouping already hashed on.
         earlier = Window.partitionBy("image_path", "run_id", "checkpoint", "ann_idx").orderBy("walk").rowsBetween(
             Window.unboundedPreceding, -1
         )
         best_before = F.when(F.col("ann_idx").isNull(), F.lit(0)).otherwise(F.coalesce(F.max("passed").over(earlier), F.lit(0)))
-        rows = dets.select(
+        rows = self.walked.select(
             "run_id",
             "checkpoint",
             "image_path",
