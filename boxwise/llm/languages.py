@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +78,7 @@ def _bundles(texts: list[str]) -> np.ndarray:
 
 
 def _language_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pa.default_memory_pool().release_unused()  # what earlier stages have left in this process
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for start, end in _blocks(batch["text"]):
@@ -116,6 +118,7 @@ def language_of(profiles: dict[str, np.ndarray]) -> Callable[[Column], Column]:
 
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             found = []
             for start, end in _blocks(batch):
