@@ -29,11 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near-duplicates.
 
-    Of rows that repeat a doc_id one stays. Rows without doc_id stay.
+    Of rows that repeat both doc_id and text one stays. Rows without doc_id stay.
     """
     repeated = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     place = free_name(docs, "place")
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text")
     kept = docs.join(repeated, "doc_id", "left_anti").withColumn(place, F.row_number().over(same))
     return kept.where(F.col("doc_id").isNull() | (F.col(place) == 1)).select(*docs.columns)
 
