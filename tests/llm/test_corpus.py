@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,9 +166,53 @@ def test_quality_prefers_trusted_kind(spark):
     assert 2 * max(r.perplexity for r in rows if r.doc_id < 60) < min(r.perplexity for r in rows if r.doc_id >= 60)
 
 
-def test_probabilities_sum_to_one(spark):
-    table = quality.model_table(_docs(spark, [" ".join(_words(i, 20)) for i in range(20)]))
-    assert np.allclose(np.exp(table.astype(float)).reshape(-1, quality.SIGNS).sum(1), 1, atol=1e-4)
+def _plain_perplexity(learned: list[str], text: str) -> tuple[float, float]:
+    """Perplexity of a text by a plain interpolated Kneser-Ney model of its signs, and the sum of all chances after "ba"."""
+
+    def tokens(t):
+        return ["<", "<", *(s for w in t.split() for s in (" ", *w)), ">"]
+
+    levels = {3: Counter(tuple(line[i : i + 3]) for line in map(tokens, learned) for i in range(len(line) - 2))}
+    for size in (2, 1):
+        levels[size] = Counter(run[1:] for run in levels[size + 1])
+
+    def chance(run):
+        if not run:
+            return 1 / (len(levels[1]) + 1)
+        level = levels[len(run)]
+        seen = [max(1, sum(n == k for n in level.values())) for k in (1, 2, 3, 4)]
+        share = seen[0] / (seen[0] + 2 * seen[1])
+        off = [0] + [min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+        after = [n for other, n in level.items() if other[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        left = sum(off[min(n, 3)] for n in after) / sum(after)
+        return (level[run] - off[min(level[run], 3)]) / sum(after) + left * chance(run[1:])
+
+    line = tokens(text)
+    total = sum(np.log(chance(tuple(line[i : i + 3]))) for i in range(len(line) - 2))
+    every = sum(chance(("b", "a", s)) for (s,) in [*levels[1], ("unseen",)])
+    return float(np.exp(-total / len("".join(text.split())))), every
+
+
+@pytest.mark.parametrize("shared", [0, 30, 10**6])
+def test_perplexity_equals_a_plain_model(spark, monkeypatch, shared):
+    monkeypatch.setattr(quality, "SHARED_RUNS", shared)
+    monkeypatch.setattr(quality, "LEAST_TIMES", 10**6)  # every word is spelled
+    learned = [" ".join(_words(i, 20)) for i in range(12)]
+    texts = [learned[0], " ".join(_words(50, 9)), "b", "ba é中😀 ba", "zzzz zz"]
+    docs = _docs(spark, texts).selectExpr("*", "'xx' AS lang", "false AS held_back")
+    got = {r.doc_id: r.perplexity for r in quality.perplexities(docs, _docs(spark, learned).select("text")).collect()}
+    plain = [_plain_perplexity(learned, t.replace("中", " 中 ")) for t in texts]
+    assert [got[i] for i in range(len(texts))] == pytest.approx([p for p, _ in plain], rel=1e-6)
+    assert plain[0][1] == pytest.approx(1)
+
+
+def test_common_words_in_a_usual_order_are_likelier(spark):
+    line = "η θάλασσα είναι ήρεμη και ο ουρανός είναι καθαρός σήμερα το πρωί"
+    docs = _docs(spark, [line, " ".join(sorted(line.split())), "".join(sorted(line))]).selectExpr("*", "'el' AS lang", "false AS held_back")
+    rows = sorted(quality.perplexities(docs, _docs(spark, [line] * 30).select("text")).collect())
+    assert rows[0].perplexity < rows[1].perplexity < rows[2].perplexity
 
 
 def test_repeated_chunks_resist_insertions(spark):
