@@ -1,10 +1,10 @@
 """Small PNG decoder used inside Arrow-batched tasks.
 
 Image files arrive as bytes in a column. Spark's ``image`` source only decodes
-from paths, so decoding happens in pandas UDFs with this helper. It covers the
-PNG features image exporters write: 8-bit greyscale, RGB, palette, grey+alpha
-and RGBA, non-interlaced, all five row filters. Anything else (other codecs,
-16-bit, interlaced, truncated or corrupt files) is reported as not decodable.
+from paths, so decoding happens in pandas UDFs with this helper. It covers every
+PNG layout: greyscale, RGB, palette, grey+alpha and RGBA, of 1 to 16 bits,
+interlaced or not, with all five row filters. Of 16 bits, the upper 8 are kept.
+Other codecs and truncated or corrupt files are reported as not decodable.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # samples per pixel for each PNG colour type
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
+# bits of a sample that each colour type allows
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+
+# first column and row, then column and row steps, of the passes of an interlaced image
+_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+
 
 class NotDecodable(ValueError):
     pass
@@ -47,39 +53,53 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the row filters; ``bpp`` is the distance in bytes to the pixel on the left."""
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    filters = rows[:, 0]
     out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for r in range(height):
-        line = rows[r, 1:].astype(np.int32)
-        f = filters[r]
-        if f == 0:
-            cur = line
-        elif f == 2:
-            cur = (line + prev) & 0xFF
-        elif f in (1, 3, 4):
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                if f == 1:
-                    pred = left
-                elif f == 3:
-                    pred = (left + prev[i]) >> 1
-                else:
-                    up = prev[i]
-                    ul = prev[i - bpp] if i >= bpp else 0
-                    p = left + up - ul
-                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - ul)
-                    pred = left if pa <= pb and pa <= pc else (up if pb <= pc else ul)
-                cur[i] = (cur[i] + pred) & 0xFF
+    above = np.zeros(stride, dtype=np.uint8)
+    for r, kind in enumerate(rows[:, 0].tolist()):
+        line = rows[r, 1:]
+        if kind == 0:
+            out[r] = line
+        elif kind == 1:
+            padded = np.zeros(-(-stride // bpp) * bpp, dtype=np.uint8)
+            padded[:stride] = line
+            out[r] = np.cumsum(padded.reshape(-1, bpp), axis=0, dtype=np.uint8).ravel()[:stride]
+        elif kind == 2:
+            out[r] = line + above
+        elif kind in (3, 4):
+            out[r] = _from_neighbours(line.tolist(), above.tolist(), bpp, kind)
         else:
             raise NotDecodable("unknown row filter")
-        out[r] = cur
-        prev = cur
+        above = out[r]
     return out
 
 
+def _from_neighbours(line: list[int], above: list[int], bpp: int, kind: int) -> list[int]:
+    """A row whose bytes are stored as differences from the mean (3) or the nearest (4) of their neighbours."""
+    done = [0] * bpp
+    corner = [0] * bpp + above
+    for i, value in enumerate(line):
+        left, up = done[i], above[i]
+        if kind == 3:
+            guess = (left + up) >> 1
+        else:
+            # Ties go to the left byte, then to the upper one.
+            guess = min((left, up, corner[i]), key=lambda x, total=left + up - corner[i]: abs(total - x))
+        done.append((value + guess) & 0xFF)
+    return done[bpp:]
+
+
+def _samples(rows: np.ndarray, count: int, depth: int) -> np.ndarray:
+    """The first ``count`` samples of every row, as bytes."""
+    if depth == 16:
+        return rows[:, : 2 * count : 2]
+    if depth == 8:
+        return rows[:, :count]
+    bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)[:, :count]
+    return bits @ (1 << np.arange(depth - 1, -1, -1, dtype=np.uint8))
+
+
 def png_size(data: bytes) -> tuple[int, int]:
     """Width and height from the header, raising when the file does not fully decode."""
     width, height, _ = _decode(data, pixels=False)
@@ -106,21 +126,32 @@ def _decode(data: bytes, pixels: bool):
     if header is None or not idat:
         raise NotDecodable("missing header or image data")
     width, height, depth, ctype, _, _, interlace = header
-    if depth != 8 or ctype not in _CHANNELS or interlace != 0 or width == 0 or height == 0:
-        raise NotDecodable("unsupported PNG layout")
+    if depth not in _DEPTHS.get(ctype, ()) or interlace > 1 or width == 0 or height == 0:
+        raise NotDecodable("unknown PNG layout")
     channels = _CHANNELS[ctype]
-    stride = width * channels
+    parts = []
+    for x, y, dx, dy in _PASSES if interlace else [(0, 0, 1, 1)]:
+        columns, rows = -(-(width - x) // dx), -(-(height - y) // dy)
+        if columns > 0 and rows > 0:
+            parts.append((x, y, dx, dy, columns, rows, -(-columns * channels * depth // 8)))
     try:
         inflater = zlib.decompressobj()
         raw = inflater.decompress(b"".join(idat))
     except zlib.error as exc:
         raise NotDecodable("corrupt image data") from exc
-    if not inflater.eof or len(raw) < height * (stride + 1):
+    if not inflater.eof or len(raw) < sum(rows * (stride + 1) for *_, rows, stride in parts):
         raise NotDecodable("truncated image data")
     if not pixels:
         return width, height, None
-    plane = _unfilter(raw[: height * (stride + 1)], height, stride, channels)
-    plane = plane.reshape(height, width, channels)
+    plane = np.zeros((height, width, channels), dtype=np.uint8)
+    start = 0
+    for x, y, dx, dy, columns, rows, stride in parts:
+        end = start + rows * (stride + 1)
+        lines = _unfilter(raw[start:end], rows, stride, max(1, channels * depth // 8))
+        plane[y::dy, x::dx] = _samples(lines, columns * channels, depth).reshape(rows, columns, channels)
+        start = end
+    if ctype == 0 and depth < 8:
+        plane *= 255 // ((1 << depth) - 1)
     if ctype == 0 or ctype == 4:
         rgb = np.repeat(plane[:, :, :1], 3, axis=2)
     elif ctype == 3:

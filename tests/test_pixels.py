@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import numpy as np
 import pytest
 
 from boxwise.functions import painting, regions, tensors
+from boxwise.functions.png import PNG_SIGNATURE, decode_bgr
 
 
 def _flooded(mask):
@@ -103,3 +107,50 @@ def test_patch_sums():
             for x in range(9):
                 top, left = y - patch // 2, x - patch // 2
                 assert np.isclose(found[y, x], values[max(top, 0) : top + patch, max(left, 0) : left + patch].sum())
+
+
+def _png(plane, depth, ctype, interlaced, palette=None):
+    """A PNG written sample by sample; each row takes the next of the five filters."""
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    height, width, channels = plane.shape
+    step = max(1, channels * depth // 8)
+    raw = b""
+    starts = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    for x, y, dx, dy in starts if interlaced else [(0, 0, 1, 1)]:
+        part = plane[y::dy, x::dx]
+        above = None
+        for r, row in enumerate(part if part.size else []):
+            bits = "".join(f"{int(v):0{depth}b}" for v in row.ravel())
+            line = [int(bits[i : i + 8].ljust(8, "0"), 2) for i in range(0, len(bits), 8)]
+            above = above or [0] * len(line)
+            raw += bytes([r % 5])
+            for i, value in enumerate(line):
+                a, b, c = (line[i - step] if i >= step else 0), above[i], (above[i - step] if i >= step else 0)
+                p = a + b - c
+                nearest = a if abs(p - a) <= abs(p - b) and abs(p - a) <= abs(p - c) else b if abs(p - b) <= abs(p - c) else c
+                raw += bytes([(value - [0, a, b, (a + b) // 2, nearest][r % 5]) % 256])
+            above = line
+    header = struct.pack(">IIBBBBB", width, height, depth, ctype, 0, 0, int(interlaced))
+    colours = chunk(b"PLTE", palette.tobytes()) if palette is not None else b""
+    return PNG_SIGNATURE + chunk(b"IHDR", header) + colours + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize(
+    ("ctype", "depth"), [(0, 1), (0, 2), (0, 4), (0, 8), (0, 16), (2, 8), (2, 16), (3, 1), (3, 2), (3, 4), (3, 8), (4, 8), (4, 16), (6, 8), (6, 16)]
+)
+def test_every_png_layout_decodes(ctype, depth, interlaced):
+    rng = np.random.default_rng(depth)
+    for height, width in [(1, 1), (3, 2), (11, 13)]:
+        plane = rng.integers(0, 1 << depth, (height, width, {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[ctype]))
+        palette = rng.integers(0, 256, (1 << depth, 3)).astype(np.uint8) if ctype == 3 else None
+        if ctype == 3:
+            rgb = palette[plane[:, :, 0]]
+        else:
+            eight = plane >> 8 if depth == 16 else plane * 255 // ((1 << depth) - 1)
+            rgb = eight[:, :, :3] if ctype in (2, 6) else np.repeat(eight[:, :, :1], 3, axis=2)
+        got = decode_bgr(_png(plane, depth, ctype, interlaced, palette))
+        assert got == (height, width, rgb[:, :, ::-1].astype(np.uint8).tobytes())
