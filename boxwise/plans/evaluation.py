@@ -128,8 +128,8 @@ class Evaluation:
     @cached_property
     def run_images(self) -> DataFrame:
         """Every image of each run's set with its object count."""
-        sets = self.run_sets
-        return sets.join(self.truth.select("image_path", "dataset", "split", "n_objects"), ["dataset", "split"]).select(
+        sets = F.broadcast(self.run_sets)  # a few splits a run
+        return self.truth.select("image_path", "dataset", "split", "n_objects").join(sets, ["dataset", "split"]).select(
             "run_id", "image_path", "n_objects"
         )
 
@@ -375,9 +375,7 @@ class Evaluation:
         per_image = self.cut_matches().groupBy(*RUN_KEYS, "image_path").agg(
             F.sum(F.col("tp50").cast("long")).alias("tp"), F.sum((~F.col("tp50")).cast("long")).alias("fp")
         )
-        images = self.scored.join(self.run_sets.select("run_id").distinct(), "run_id").join(
-            self.run_images, "run_id"
-        )
+        images = self.run_images.join(F.broadcast(self.scored), "run_id")  # one row a checkpoint
         out = images.join(per_image, [*RUN_KEYS, "image_path"], "left")
         objects = F.col("n_objects").cast("long")
         tp = F.coalesce(F.col("tp"), F.lit(0)).cast("long")
@@ -393,7 +391,7 @@ class Evaluation:
     def missed_objects(self) -> DataFrame:
         hits = self.cut_matches().filter("tp50").select(*RUN_KEYS, "image_path", "ann_idx")
         objects = self.truth.select("image_path", F.explode("objects").alias("o"))
-        per_run = self.scored.join(self.run_images.select("run_id", "image_path"), "run_id")
+        per_run = self.run_images.select("run_id", "image_path").join(F.broadcast(self.scored), "run_id")
         return (
             per_run.join(objects, "image_path")
             .select(*RUN_KEYS, "image_path", "o.ann_idx", "o.class_id", "o.x1", "o.y1", "o.x2", "o.y2")

@@ -193,14 +193,14 @@ def evaluation_sweep(run_configs: DataFrame, checkpoint_files: DataFrame, kept_i
     """Every (run, checkpoint, validation image) to score: the work list of a full sweep.
 
     ``kept_images`` are label-paired images with dataset and split. The run
-    list joined with its checkpoints is small (runs x checkpoints); the image
-    side is joined on dataset.
+    list joined with its checkpoints has one row a checkpoint, so every task
+    gets it whole and a dataset with most of the images needs no shuffle.
     """
     runs = read_run_configs(run_configs).select("run_id", "dataset").filter(F.col("dataset").isNotNull())
     ckpts = checkpoint_catalog(checkpoint_files).select("run_id", F.col("file").alias("checkpoint"))
     work = runs.join(ckpts, "run_id")
     val = kept_images.filter(F.col("split") == "val").select("dataset", "image_path")
-    return work.join(val, "dataset").select("run_id", "checkpoint", "dataset", "image_path")
+    return val.join(F.broadcast(work), "dataset").select("run_id", "checkpoint", "dataset", "image_path")
 
 
 # Checkpoint catalogue stated in SQL over the raw checkpoint_files table.
