@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwise.llm.blocks import documents
-from boxwise.session import scratch_path
+from boxwise.session import output_path
 
 CACHE_SCHEMA = "text_digest binary, tokenizer string, n_tokens bigint"
 BATCH_CHARS = 1 << 20
@@ -51,7 +52,7 @@ def _encoded(path: str):
 def known_counts(spark: SparkSession, cache: str) -> DataFrame:
     """The stored counts; none while the folder does not exist yet."""
     try:
-        return spark.read.schema(CACHE_SCHEMA).parquet(cache)
+        return spark.read.schema(CACHE_SCHEMA).option("recursiveFileLookup", "true").parquet(cache)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -79,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
 
     misses = digested.join(known(), "text_digest", "left_anti").dropDuplicates(["text_digest"])
     new = misses.select("text_digest", F.lit(version).alias("tokenizer"), _encoded(tokenizer_file)("text").alias("n_tokens"))
-    new.write.mode("append").parquet(cache)
+    new.write.parquet(f"{cache}/{uuid.uuid4().hex}")  # runs at the same time don't share a folder
     sized = digested.select("doc_id", "text_digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
     return sized.join(known(), "text_digest").select("doc_id", "n_bytes", "n_tokens")
 
@@ -87,8 +88,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document by the byte-level vocabulary, and whether it is over 512.
 
-    The counts are stored in a new folder for each run.
+    The counts stay beside the session's checkpoints, so the next run encodes new texts only.
     """
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = count_tokens(documents(spark, folder), tokenizer_file, scratch_path(spark, "token_counts"))
+    counts = count_tokens(documents(spark, folder), tokenizer_file, output_path(spark, "token counts", "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
