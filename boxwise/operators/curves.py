@@ -3,8 +3,8 @@
 A curve orders every detection of a (run, checkpoint, class, threshold) group
 by confidence descending, image_path, det_idx. A plain window over the group
 would sort a whole class of a large run in one task, so the order is split
-into confidence buckets: small per-bucket counts give each bucket its rank
-offset, rows are ranked inside their bucket, and the precision envelope (the
+into buckets of about equally many detections, wherever their confidences lie:
+small per-bucket counts give each bucket its rank offset, rows are ranked inside their bucket, and the precision envelope (the
 best precision at this or any later rank) combines a running maximum inside
 the bucket with the maximum of all later buckets. Only bucket-level tables
 are windowed over a whole group.
@@ -15,20 +15,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucket(confidence: Column, buckets: Column) -> Column:
-    raw = F.floor(confidence * buckets.cast("double"))
-    return F.least(F.greatest(raw, F.lit(0)), buckets - 1).cast("int")
+def _bucketed(rows: DataFrame, group_cols: list[str], rows_per_bucket: int) -> DataFrame:
+    """Add ``bucket``, counted from the highest confidences of a group; equal confidences share one.
+
+    Detections are counted in steps of a thousandth of their confidence, so the
+    steps are as fine near 0, where most raw output lies. Each bucket but the
+    first begins at one step, and every task gets these: one number for each
+    ``rows_per_bucket`` detections.
+    """
+    step = F.floor(1000 * F.log(F.greatest(F.col("confidence"), F.lit(1e-300))))
+    counts = rows.groupBy(*group_cols, step.alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*group_cols).orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    bucket = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / rows_per_bucket)
+    firsts = counts.withColumn("bucket", bucket).where("bucket > 0").groupBy(*group_cols, "bucket").agg(F.max("step").alias("first"))
+    firsts = firsts.groupBy(*group_cols).agg(F.collect_list("first").alias("firsts"))
+    passed = F.size(F.filter("firsts", lambda first: step <= first))
+    found = rows.join(F.broadcast(firsts), group_cols, "left")
+    return found.withColumn("bucket", F.when(F.col("firsts").isNull(), 0).otherwise(passed)).drop("firsts")
 
 
 def ranked_curve(
     rows: DataFrame,
     group_cols: list[str],
     flags: int = 1,
-    max_buckets: int = MAX_BUCKETS,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Rank, running true positives, precision and envelope per detection.
@@ -37,9 +49,8 @@ def ranked_curve(
     an array of ``flags`` booleans: one curve per flag (IoU threshold) over the
     same detection order, so every detection is ranked once for all of them.
     (image_path, det_idx) must be unique inside a group. Each group gets about
-    one confidence bucket per ``rows_per_bucket`` detections (at most
-    ``max_buckets``), so a short curve is one window partition and a long one
-    is split into equal confidence steps.
+    one bucket per ``rows_per_bucket`` detections, so a short curve is one
+    window partition and a long one is split evenly.
 
     Adds ``rank``, and arrays ``cum_tp``, ``precision`` and ``envelope`` with
     one entry per flag, plus ``last_of_confidence`` marking the last rank of
@@ -47,16 +58,11 @@ def ranked_curve(
     """
     g = list(group_cols)
     ks = range(flags)
-    sizes = rows.groupBy(*g).agg(
-        F.least(F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket))), F.lit(max_buckets)).cast("int").alias("n_buckets")
-    )
-    rows = (
-        rows.join(sizes, g)
-        .withColumn("bucket", _bucket(F.col("confidence"), F.col("n_buckets")))
-        .select(*g, "bucket", "confidence", "image_path", "det_idx", "tp", *[F.col("tp")[k].cast("long").alias(f"t{k}") for k in ks])
+    rows = _bucketed(rows, g, rows_per_bucket).select(
+        *g, "bucket", "confidence", "image_path", "det_idx", "tp", *[F.col("tp")[k].cast("long").alias(f"t{k}") for k in ks]
     )
     per_bucket = rows.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"t{k}").alias(f"n{k}") for k in ks])
-    before = Window.partitionBy(*g).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*g).orderBy(F.col("bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *g,
         "bucket",
@@ -84,7 +90,7 @@ def ranked_curve(
     )
     ranked = ranked.select("*", *[F.max(f"p{k}").over(reverse).alias(f"e{k}") for k in ks])
     bucket_best = ranked.groupBy(*g, "bucket").agg(*[F.max(f"p{k}").alias(f"b{k}") for k in ks])
-    later = Window.partitionBy(*g).orderBy(F.col("bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*g).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later_best = bucket_best.select(*g, "bucket", *[F.max(f"b{k}").over(later).alias(f"l{k}") for k in ks])
     out = ranked.join(later_best, [*g, "bucket"])
     return out.select(

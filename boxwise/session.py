@@ -55,6 +55,8 @@ def output_path(spark: SparkSession, tables: str, name: str) -> str:
     """The folder under the checkpoint root where a job keeps what it makes of the tables in one folder.
 
     It is the same for every run, so a later run replaces files, merges into
-    tables and resumes streams.
+    tables and resumes streams. Spark gives each session a folder of its own
+    under ``spark.checkpoint.dir``; what is kept lies beside these.
     """
-    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:12]}"
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/{name}-{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:12]}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import brute
 from boxwise import jobs
-from boxwise.operators.curves import ranked_curve
+from boxwise.operators.curves import _bucketed, ranked_curve
 from boxwise.plans.detections import suppress_overlaps
 from boxwise.sources.manifests import dataset_classes
 
@@ -102,6 +102,18 @@ def test_ranked_curve_buckets_agree_with_one_sort(spark):
         assert got[r.det_idx]["envelope"][0] == pytest.approx(env[rank - 1])
 
 
+def test_buckets_are_balanced_where_confidences_are_low(spark):
+    rng = random.Random(3)
+    values = [rng.random() ** 8 if i % 10 else rng.random() for i in range(20_000)]  # most are below 0.05
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 0.5), ("b", 0.0)], "g string, confidence double")
+    found = _bucketed(rows, ["g"], 1000).groupBy("g", "bucket").agg(F.count("*").alias("n"), F.min("confidence"), F.max("confidence"))
+    found = sorted(map(tuple, found.collect()))
+    long = [row for row in found if row[0] == "a"]
+    assert 18 <= len(long) <= 20 and max(n for _, _, n, _, _ in long) <= 1300
+    assert all(low > high for (_, _, _, low, _), (_, _, _, _, high) in zip(long, long[1:], strict=False))
+    assert [row[:3] for row in found if row[0] == "b"] == [("b", 0, 2)]
+
+
 def test_confusion_rows_sum_to_support(spark, tiny):
     ev = jobs._evaluation(spark, tiny)
     cm = ev.confusion_matrix("best.pt")
