@@ -92,6 +92,15 @@ def test_images_with_one_stem_keep_their_label_files(spark):
     assert {r.content.decode() for r in read_named_files(spark, root).collect()} == {"jpg\n", "png\n"}
 
 
+def test_label_files_of_a_folder_lie_together(spark):
+    rows = [("r", "best.pt", f"d/val/images/{k}.jpg", f"predict_{k}.txt", []) for k in range(50)]
+    labels = spark.createDataFrame(rows, "run_id string, checkpoint string, image_path string, file_name string, lines array<string>")
+    root = tempfile.mkdtemp(prefix="labels-")
+    write_named_files(label_file_rows(labels), root)
+    assert len(_all_files(root)) == 50 and len({os.path.dirname(f) for f in _all_files(root)}) == 1
+    assert sum(len(folders) for _, folders, _ in os.walk(root)) == 7
+
+
 def test_two_streams_share_an_output_folder(spark, tiny):
     root = tempfile.mkdtemp(prefix="intake-")
     files = spark.read.parquet(f"{tiny}/image_files.parquet").limit(1)
