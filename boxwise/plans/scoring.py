@@ -8,6 +8,7 @@ of their dataset in a join, and are scored and timed in the same tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from time import perf_counter
 
 import numpy as np
@@ -20,33 +21,14 @@ from boxwise.functions.png import NotDecodable, decode_bgr
 from boxwise.functions.regions import joined_spans, nearness, outline, row_spans
 from boxwise.plans.datasets import objects_per_image
 from boxwise.plans.evaluation import Evaluation
+from boxwise.sources.images import in_pieces
 
 #: A region of so many pixels gets half the confidence that its colour alone would give.
 HALF_SURE_PIXELS = 16
 STAGES = ("preprocess", "inference", "postprocess")
 
-_PIXELS = "height int, width int, data binary, seconds double"
 _REGION = "class_id:int,x1:int,y1:int,x2:int,y2:int,pixels:int,nearness:double,spans:array<int>"
-_FOUND = f"regions array<struct<{_REGION}>>, inference double, postprocess double"
-_DETECTION = "det_idx int, class_id int, confidence double, x1 double, y1 double, x2 double, y2 double, spans array<int>"
-
-
-def pixels_of(content: str = "content") -> Column:
-    """Decoded size and blue-green-red bytes with the seconds that it took; null if the content does not decode."""
-
-    def decode(blobs: pa.Array) -> pa.Array:
-        rows = []
-        for blob in blobs.to_pylist():
-            began = perf_counter()
-            try:
-                height, width, data = decode_bgr(blob or b"")
-                rows.append({"height": height, "width": width, "data": data, "seconds": perf_counter() - began})
-            except NotDecodable:
-                rows.append(None)
-        kinds = [("height", pa.int32()), ("width", pa.int32()), ("data", pa.binary()), ("seconds", pa.float64())]
-        return pa.array(rows, pa.struct(kinds))
-
-    return F.arrow_udf(decode, _PIXELS)(content)
+_FOUND = f"model_path:string,height:int,width:int,regions:array<struct<{_REGION}>>,preprocess:double,inference:double,postprocess:double"
 
 
 def class_nearness(image: np.ndarray, prototypes: list[dict]) -> dict[int, np.ndarray]:
@@ -75,23 +57,38 @@ def _boxed(class_id: int, near: np.ndarray, spans: np.ndarray) -> list[dict]:
     return found
 
 
-def _regions(pixels: Column, prototypes: Column) -> Column:
-    kinds = [(k, pa.int32()) for k in ("class_id", "x1", "y1", "x2", "y2", "pixels")]
-    region = pa.struct([*kinds, ("nearness", pa.float64()), ("spans", pa.list_(pa.int32()))])
-    kind = pa.struct([("regions", pa.list_(region)), ("inference", pa.float64()), ("postprocess", pa.float64())])
+def _scored(content: Column | str, models: Column | str) -> Column:
+    """What each model finds in an encoded image, with the seconds of every stage; nothing if the image does not decode.
 
-    def find(heights: pa.Array, widths: pa.Array, data: pa.Array, models: pa.Array) -> pa.Array:
-        rows = []
-        for height, width, raw, model in zip(heights.to_pylist(), widths.to_pylist(), data.to_pylist(), models.to_pylist(), strict=True):
+    The image is decoded once for all models, and its pixels never leave the task.
+    """
+    whole = [(k, pa.int32()) for k in ("class_id", "x1", "y1", "x2", "y2", "pixels")]
+    region = pa.struct([*whole, ("nearness", pa.float64()), ("spans", pa.list_(pa.int32()))])
+    seconds = [(stage, pa.float64()) for stage in STAGES]
+    kind = pa.list_(pa.struct([("model_path", pa.string()), ("height", pa.int32()), ("width", pa.int32()), ("regions", pa.list_(region)), *seconds]))
+
+    def found(blob: bytes | None, used: list[dict]) -> tuple[int, list[dict]]:
+        began = perf_counter()
+        try:
+            height, width, data = decode_bgr(blob or b"")
+        except NotDecodable:
+            return 0, []
+        image, decoding, rows = np.frombuffer(data, np.uint8).reshape(height, width, 3), perf_counter() - began, []
+        for model in used:
             began = perf_counter()
-            image = np.frombuffer(raw, np.uint8).reshape(height, width, 3)
-            marked = {c: (near, row_spans(near > 0)) for c, near in class_nearness(image, model or []).items()}
+            marked = {c: (near, row_spans(near > 0)) for c, near in class_nearness(image, model["prototypes"] or []).items()}
             scored = perf_counter()
             regions = [r for c, (near, spans) in marked.items() if len(spans) for r in _boxed(c, near, spans)]
-            rows.append({"regions": regions, "inference": scored - began, "postprocess": perf_counter() - scored})
-        return pa.array(rows, kind)
+            times = dict(zip(STAGES, (decoding, scored - began, perf_counter() - scored), strict=True))
+            rows.append({"model_path": model["model_path"], "height": height, "width": width, "regions": regions, **times})
+        return len(data) * len(rows), rows
+
+    @F.arrow_udf(f"array<struct<{_FOUND}>>")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for contents, used in batches:
+            yield from in_pieces((found(c.as_py(), m.as_py()) for c, m in zip(contents, used, strict=True)), kind)
 
-    return F.arrow_udf(find, _FOUND)(pixels["height"], pixels["width"], pixels["data"], prototypes)
+    return score(content, models)
 
 
 def score_images(images: DataFrame, models: DataFrame, conf: float = 0.25) -> DataFrame:
@@ -102,23 +99,23 @@ def score_images(images: DataFrame, models: DataFrame, conf: float = 0.25) -> Da
     mean nearness to the prototypes, less for small ones. Only detections above
     ``conf`` are kept. ``seconds`` has the time of each stage.
     """
-    decoded = images.select("image_path", "dataset", pixels_of().alias("pixels")).where("pixels IS NOT NULL")
     # A project has a few models of a few colours each.
-    scored = decoded.join(F.broadcast(models.select("model_path", "dataset", "prototypes")), "dataset")
-    scored = scored.withColumn("found", _regions(F.col("pixels"), F.col("prototypes")))
+    used = models.groupBy("dataset").agg(F.collect_list(F.struct("model_path", "prototypes")).alias("models"))
+    found = images.select("image_path", "dataset", "content").join(F.broadcast(used), "dataset")
+    scored = found.select("image_path", "dataset", _scored("content", "models").alias("found")).select("image_path", "dataset", F.inline("found"))
     sure = f"r.nearness * r.pixels / (r.pixels + {HALF_SURE_PIXELS})"
     ranked = F.expr(
-        f"""array_sort(filter(transform(found.regions, r -> named_struct('less', -round({sure}, 6), 'region', r)), s -> -s.less > {float(conf)!r}D))"""
+        f"""array_sort(filter(transform(regions, r -> named_struct('less', -round({sure}, 6), 'region', r)), s -> -s.less > {float(conf)!r}D))"""
     )
     rows = scored.select(
         run_id_of(F.col("model_path")).alias("run_id"),
         F.regexp_extract("model_path", r"([^/]*)$", 1).alias("checkpoint"),
         "image_path",
         "dataset",
-        F.col("pixels.height").alias("height"),
-        F.col("pixels.width").alias("width"),
+        "height",
+        "width",
         ranked.alias("ranked"),
-        F.struct(F.col("pixels.seconds").alias("preprocess"), "found.inference", "found.postprocess").alias("seconds"),
+        F.struct(*STAGES).alias("seconds"),
     )
     fields = ", ".join(f"'{c}', double(s.region.{c})" for c in ("x1", "y1", "x2", "y2"))
     detections = F.expr(
@@ -138,7 +135,7 @@ def segment_rows(scored: DataFrame) -> DataFrame:
     """Scored images as one row per object with its outline, a flat list x0, y0, x1, y1, ... of corners."""
 
     def trace(spans: pa.Array) -> pa.Array:
-        found = [outline(np.array(s).reshape(-1, 3)).ravel().astype(float) for s in spans.to_pylist()]
+        found = [outline(s.values.to_numpy().reshape(-1, 3)).ravel().astype(float) for s in spans]
         return pa.array(found, pa.list_(pa.float64()))
 
     objects = scored.select("run_id", "checkpoint", "image_path", F.inline("detections"))

@@ -1,53 +1,26 @@
 """Streaming scoring of uploaded images with a supplied detector.
 
 Uploads can be delivered more than once, within a batch and across batches and
-restarts. Keyed state remembers every upload that was passed on, so each is
-scored once. What a batch gives is written under the stream's and the batch's
+restarts. The stream remembers the path of every upload, so each is scored once. What a batch gives is written under the stream's and the batch's
 name, and a batch that is replayed after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from boxwise.plans.pictures import annotate_boxes
 from boxwise.plans.scoring import detection_rows, score_images
 from boxwise.streaming.uploads import INBOX_PREFIX, stream_id
 
-UPLOAD = "path string, modified_at timestamp, content binary"
 SCORED = (
     "path string, arrived_at timestamp, run_id string, checkpoint string, width int, height int, "
     "detections array<struct<det_idx:int,class_id:int,confidence:double,x1:double,y1:double,x2:double,y2:double>>, "
     "label_text string, annotated binary, seconds struct<preprocess:double,inference:double,postprocess:double>"
 )
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_KEYED_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class FirstDelivery(StatefulProcessor):
-    """Passes on the first row of every path, and nothing for a path that it has seen."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seen boolean")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        if self.seen.exists():
-            return
-        for batch in rows:
-            if len(batch):
-                self.seen.update((True,))
-                yield batch.head(1)[["path", "modified_at", "content"]]
-                return
-
-    def close(self) -> None:
-        pass
-
 
 def score_uploads(uploads: DataFrame, model: DataFrame) -> DataFrame:
     """Detections, label text, annotated image and timings of every upload that decodes.
@@ -79,19 +52,14 @@ def start_upload_scoring(
     """Start scoring the uploads among the image files that the path pattern ``source`` names, up to the newest file."""
     reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch)
     inbox = reader.parquet(source).where(F.col("path").startswith(INBOX_PREFIX)).select("path", "modified_at", "content")
-    fresh = inbox.groupBy("path").transformWithStateInPandas(FirstDelivery(), UPLOAD, "Append", "None")
+    fresh = inbox.dropDuplicates(["path"])  # also of earlier batches
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         uploads = batch.persist()
         score_uploads(uploads, model).write.mode("overwrite").parquet(f"{out}/stream={stream_id(spark, checkpoint)}/batch={batch_id}")
         uploads.unpersist()
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _KEYED_STORE)  # a stream keeps the store that it starts with
-    try:
-        return fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(_STORE, before)
+    return fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def scored_uploads(spark: SparkSession, out: str) -> DataFrame:

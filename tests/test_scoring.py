@@ -6,10 +6,12 @@ import tempfile
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from boxwise.functions.png import decode_bgr, encode_png_rgb
 from boxwise.plans import pictures, scoring
+from boxwise.sources.images import PIECE_BYTES, in_pieces
 from boxwise.streaming.scoring import scored_uploads, start_upload_scoring
 
 RED, BLUE = (10, 20, 230), (230, 90, 50)  # blue, green, red
@@ -119,6 +121,11 @@ def test_input_tensors(spark, images):
     assert np.allclose(planes[0], grey / 0.5, atol=1e-4) and np.allclose(planes[1], grey / 0.25, atol=1e-4)
 
 
+def test_pixels_are_held_in_pieces():
+    pieces = [*in_pieces(((PIECE_BYTES // 2, k) for k in range(5)), pa.int32())]
+    assert [p.to_pylist() for p in pieces] == [[0, 1], [2, 3], [4]]
+
+
 def test_uploads_are_scored_once(spark, models):
     """Uploads are delivered twice in a file, again in a later file, and after a restart."""
     root = tempfile.mkdtemp(prefix="stream-score-")
