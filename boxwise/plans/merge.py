@@ -27,10 +27,10 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 
-def reduce_deliveries(rows: DataFrame) -> DataFrame:
+def reduce_deliveries(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per pred_id: repeated deliveries are identical, first_seen is the earliest."""
     cols = [f.name for f in CLEAN_SCHEMA.fields if f.name not in ("pred_id", "first_seen")]
-    return rows.groupBy("pred_id").agg(*[F.first(c).alias(c) for c in cols], F.min("first_seen").alias("first_seen"))
+    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in cols], F.min("first_seen").alias("first_seen"))
 
 
 def as_deliveries(predictions: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ class VersionedTable:
     """A keyed Parquet table with bucket-level versions and a commit log.
 
     ``reduce`` turns the union of a bucket's current rows and the new rows
-    into the final rows of that bucket; it must be idempotent (reducing a
-    reduced table again changes nothing), as a group-by on the key is.
+    into the final rows of that bucket, by a group-by on the columns that it is
+    given: the bucket and the key. It must be idempotent (reducing a reduced
+    table again changes nothing).
     """
 
     def __init__(
@@ -36,7 +37,7 @@ class VersionedTable:
         root: str,
         key: list[str],
         schema: T.StructType,
-        reduce: Callable[[DataFrame], DataFrame],
+        reduce: Callable[[DataFrame, list[str]], DataFrame],
         buckets: int = 64,
     ):
         self.spark = spark
@@ -91,7 +92,9 @@ class VersionedTable:
         merged = batch.drop("bucket")
         if old_paths:
             merged = self.spark.read.schema(self.schema).parquet(*old_paths).unionByName(merged)
-        out = self.reduce(merged).select(*[f.name for f in self.schema.fields]).withColumn("bucket", self._bucket())
-        out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        # Rows move once: the group-by and the writer both find them dealt by bucket, and sorted by it.
+        dealt = merged.withColumn("bucket", self._bucket()).repartition(self.buckets, "bucket")
+        out = self.reduce(dealt, ["bucket", *self.key]).select(*[f.name for f in self.schema.fields], "bucket")
+        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
         commits = self.spark.createDataFrame([(b, version) for b in touched], _COMMIT_SCHEMA)
         commits.coalesce(1).write.mode("append").json(f"{self.root}/{COMMITS}")

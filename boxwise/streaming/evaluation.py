@@ -40,10 +40,10 @@ _COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per group and class, the counts of the newest version."""
     newest = F.max_by(F.struct("predictions", "tp", "version"), "version")
-    return rows.groupBy(*GROUP_KEYS).agg(newest.alias("n")).select(*GROUP_KEYS, "n.predictions", "n.tp", "n.version")
+    return rows.groupBy(*keys).agg(newest.alias("n")).select(*keys, "n.predictions", "n.tp", "n.version")
 
 
 class IncrementalEvaluation:
