@@ -9,11 +9,13 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 from boxwise.llm.periodic_runs import periodic_runs, run_digests
 from boxwise.llm.ranked_search import ranked_search
 from boxwise.llm.toxicity import toxicity
+from boxwise.llm.words import hash_filter, in_filter
 
 
 def _docs(spark, texts):
@@ -125,3 +127,19 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert ranked_search(no_docs, queries).count() == 0 and ranked_search(odd_docs, queries.where("false")).count() == 0
     assert toxicity(odd_docs, labels).count() == n and toxicity(no_docs, labels).count() == 0
     assert {r.score for r in toxicity(odd_docs, labels.where("false")).collect()} == {0.0}
+
+
+def test_hash_filter_takes_little_memory_of_the_driver(spark):
+    """Whatever the session says of Arrow, a row for each word of the filter must not become Python objects."""
+    enabled = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    tracemalloc.start()
+    try:
+        table = hash_filter(spark.range(300_000).selectExpr("xxhash64(id) AS hash"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", enabled)
+    known = spark.range(1000).selectExpr("xxhash64(id) AS hash").toArrow()["hash"].to_numpy()
+    assert in_filter(table, known).all()
+    assert peak < 2 * table.nbytes
