@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import brute
 from boxwise import jobs
+from boxwise.operators import matching
 from boxwise.operators.curves import _bucketed, ranked_curve
 from boxwise.plans.detections import suppress_overlaps
 from boxwise.sources.manifests import dataset_classes
@@ -127,3 +128,15 @@ def test_confusion_rows_sum_to_support(spark, tiny):
     # every cell of the grid is present: (classes + 1) squared per run
     per_run = cm.groupBy("run_id").count().join(names.groupBy("run_id").count().withColumnRenamed("count", "c"), "run_id")
     assert per_run.filter(F.col("count") != (F.col("c") + 1) * (F.col("c") + 1)).count() == 0
+
+
+def test_matching_is_dealt_out_in_parts_of_bounded_size(spark, tiny, monkeypatch):
+    """Small parts give the rows of one large part; copies and images without truth change nothing."""
+    ev = jobs._evaluation(spark, tiny)
+    truth = ev.truth.select("image_path", "objects")
+    whole = sorted(map(str, matching.matched_detections(ev.predictions, truth).collect()))
+    copies = ev.predictions.union(ev.predictions.limit(50)).union(ev.predictions.limit(1).withColumn("image_path", F.lit("unknown")))
+    monkeypatch.setattr(matching, "DETECTIONS_AT_ONCE", 100)
+    parts = matching.matched_detections(copies, truth)
+    assert sorted(map(str, parts.collect())) == whole and whole
+    assert ev.predictions.count() > 200
