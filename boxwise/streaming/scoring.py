@@ -22,14 +22,21 @@ SCORED = (
     "label_text string, annotated binary, seconds struct<preprocess:double,inference:double,postprocess:double>"
 )
 
-def score_uploads(uploads: DataFrame, model: DataFrame) -> DataFrame:
+#: Uploads that one task scores, about.
+UPLOADS_PER_TASK = 256
+
+
+def _images(uploads: DataFrame) -> DataFrame:
+    return uploads.select(F.col("path").alias("image_path"), F.lit("inbox").alias("dataset"), "content")
+
+
+def score_uploads(uploads: DataFrame, scored: DataFrame) -> DataFrame:
     """Detections, label text, annotated image and timings of every upload that decodes.
 
-    ``model`` is one row of the supplied models. Label lines are
+    ``scored`` is what one of the supplied models finds in them. Label lines are
     'class xc yc w h' in shares of the image.
     """
-    images = uploads.select(F.col("path").alias("image_path"), F.lit("inbox").alias("dataset"), "content")
-    scored = score_images(images, model.withColumn("dataset", F.lit("inbox"))).persist()
+    images = _images(uploads)
     boxes = detection_rows(scored).selectExpr("*", "CAST(NULL AS STRING) AS class_name")
     for corner in ("x1", "y1", "x2", "y2"):
         boxes = boxes.withColumn(corner, F.col(corner).cast("int"))
@@ -52,14 +59,23 @@ def start_upload_scoring(
     """Start scoring the uploads among the image files that the path pattern ``source`` names, up to the newest file."""
     reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch)
     inbox = reader.parquet(source).where(F.col("path").startswith(INBOX_PREFIX)).select("path", "modified_at", "content")
-    fresh = inbox.dropDuplicates(["path"])  # also of earlier batches
+    unseen = inbox.dropDuplicates(["path"])  # also of earlier batches
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        uploads = batch.persist()
-        score_uploads(uploads, model).write.mode("overwrite").parquet(f"{out}/stream={stream_id(spark, checkpoint)}/batch={batch_id}")
-        uploads.unpersist()
+        # Streams run without adaptive execution, so each step would start a task for every partition, however few uploads there are.
+        conf = batch.sparkSession.conf
+        conf.set("spark.sql.adaptive.enabled", True)
+        fresh = batch.persist()
+        uploads = fresh.repartition(1 + fresh.count() // UPLOADS_PER_TASK).persist()
+        scored = score_images(_images(uploads), model.withColumn("dataset", F.lit("inbox"))).persist()
+        try:
+            score_uploads(uploads, scored).write.mode("overwrite").parquet(f"{out}/stream={stream_id(spark, checkpoint)}/batch={batch_id}")
+        finally:
+            for held in (scored, uploads, fresh):
+                held.unpersist()
+            conf.set("spark.sql.adaptive.enabled", False)
 
-    return fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return unseen.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def scored_uploads(spark: SparkSession, out: str) -> DataFrame:

@@ -142,3 +142,22 @@ def test_uploads_are_scored_once(spark, models):
     assert [r.path[-5] for r in rows] == ["a", "b", "c"]
     assert rows[0].label_text == "0 0.25 0.25 0.3333333333333333 0.25\n" and len(rows[0].detections) == 1
     assert min(rows[0].seconds) >= 0 and _array(rows[0].annotated).shape == (40, 60, 3)
+
+
+def test_few_uploads_take_few_tasks(spark, models):
+    """Only the memory of seen uploads has a task for every partition, not each step of the scoring."""
+    root, png = tempfile.mkdtemp(prefix="stream-tasks-"), _png([((5, 5, 25, 15), RED)])
+    rows = [("inbox/uploads/a.png", datetime(2026, 5, 1), len(png), png)]
+    spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary").coalesce(1).write.parquet(f"{root}/in")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 30)
+    try:
+        query = start_upload_scoring(spark, f"{root}/in", models, f"{root}/out", f"{root}/checkpoint")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    wide = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks >= 30]
+    assert scored_uploads(spark, f"{root}/out").count() == 1
+    assert 1 <= len(wide) <= 4
