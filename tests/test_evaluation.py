@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from boxwise import jobs
 from boxwise.operators import matching
-from boxwise.operators.curves import _bucketed, ranked_curve
+from boxwise.operators.curves import _bucketed, _in_buckets, ranked_curve
 from boxwise.plans.detections import suppress_overlaps
 from boxwise.sources.manifests import dataset_classes
 
@@ -103,6 +104,28 @@ def test_ranked_curve_buckets_agree_with_one_sort(spark):
         assert got[r.det_idx]["envelope"][0] == pytest.approx(env[rank - 1])
 
 
+def test_curves_of_many_groups_in_one_task(spark):
+    """Short groups, split ones and those with a null key are ranked on their own; detections carry nothing of other buckets."""
+    rng = random.Random(5)
+    sizes = {"a": 900, "b": 3, "c": 150, None: 20}
+    rows = [(g, i % 2, rng.choice([rng.random(), 0.5]), f"img{i % 7}", i, [rng.random() < 0.4, rng.random() < 0.1]) for g, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, class_id int, confidence double, image_path string, det_idx int, tp array<boolean>")
+    names = lambda curve: pa.table({"names": [curve.table.column_names]})
+    seen = _in_buckets(df, ["g", "class_id"], 100, names, "names array<string>").collect()
+    assert len(seen) > 8 and all(not {"before", "later"} & {*r["names"]} for r in seen)
+    for rows_per_bucket in (100, 10_000):
+        got = ranked_curve(df, ["g", "class_id"], flags=2, rows_per_bucket=rows_per_bucket).collect()
+        found = {(r["g"], r["det_idx"]): (r["rank"], r["cum_tp"], r["precision"], r["envelope"]) for r in got}
+        assert len(found) == len(rows)
+        for group in {(r[0], r[1]) for r in rows}:
+            own = sorted((r for r in rows if r[:2] == group), key=lambda r: (-r[2], r[3], r[4]))
+            hits = [[sum(r[5][k] for r in own[: i + 1]) for k in (0, 1)] for i in range(len(own))]
+            precision = [[n / (i + 1) for n in line] for i, line in enumerate(hits)]
+            for i, r in enumerate(own):
+                envelope = [max(line[k] for line in precision[i:]) for k in (0, 1)]
+                assert found[r[0], r[4]] == (i + 1, hits[i], precision[i], envelope)
+
+
 def test_buckets_are_balanced_where_confidences_are_low(spark):
     rng = random.Random(3)
     values = [rng.random() ** 8 if i % 10 else rng.random() for i in range(20_000)]  # most are below 0.05
